@@ -45,3 +45,39 @@ def good_events(rec: pd.DataFrame) -> pd.DataFrame:
     ev = rec[rec.topic == "events"].copy()
     ev["reason"] = [ingest_reason(r) for r in ev.itertuples()]
     return ev[ev.reason.isna()].copy()
+
+
+QUERY_TOPIC = {"event-ingest": "events", "word-counter": "texts"}
+
+
+def batch_ranks(root: str, rec: pd.DataFrame, query: str) -> pd.DataFrame:
+    """Records of the query's topic with batch_id (null when pending) and batch_rank."""
+    c = pd.read_parquet(f"{root}/committed_offsets.parquet").drop_duplicates()
+    c = c[c.query_name == query]
+    topic = QUERY_TOPIC[query]
+    r = rec[rec.topic == topic].copy()
+    ranges = {}
+    for row in c.itertuples():
+        ranges.setdefault(row.partition, []).append((row.start_offset, row.end_offset, row.batch_id))
+    out = []
+    for row in r.itertuples():
+        b = None
+        for s, e, bid in ranges.get(row.partition, []):
+            if s <= row.offset < e:
+                b = bid
+        out.append(b)
+    r["batch_id"] = pd.array(out, dtype="Int64")
+    last = c.batch_id.max() if len(c) else -1
+    r["batch_rank"] = r["batch_id"].fillna(last + 1).astype("int64")
+    return r
+
+
+def ingest(root: str, rec: pd.DataFrame) -> dict:
+    """The event table after applying every good record in order."""
+    g = good_events(batch_ranks(root, rec, "event-ingest"))
+    g = g.sort_values(["batch_rank", "timestamp", "topic", "partition", "offset"])
+    store = pd.read_parquet(f"{root}/event_store.parquet")
+    table = {i: (None if pd.isna(n) else n) for i, n in zip(store.id, store.name)}
+    for row in g.itertuples():
+        table[row.id] = row.name
+    return table
