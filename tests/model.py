@@ -81,3 +81,23 @@ def ingest(root: str, rec: pd.DataFrame) -> dict:
     for row in g.itertuples():
         table[row.id] = row.name
     return table
+
+
+def java_split(name: str) -> list[str]:
+    """Tokens as Java's String.split(" ") returns them."""
+    if name == "":
+        return [""]
+    parts = name.split(" ")
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def text_records(rec: pd.DataFrame) -> pd.DataFrame:
+    t = rec[(rec.topic == "texts") & rec.defect.isna()]
+    return t[t.name.notna()].copy()
+
+
+def seed(root: str) -> dict:
+    s = pd.read_parquet(f"{root}/word_totals.parquet")
+    return {w: (None if pd.isna(a) else int(a)) for w, a in zip(s.word, s.amount)}
