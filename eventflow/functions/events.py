@@ -52,37 +52,40 @@ def _read_events_lenient(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"id": ids, "name": names, "defect": defects})
 
 
-def decode_columns(text: Column) -> tuple[Column, Column, Column]:
-    """(id, name, defect) columns for the payload text ``text``.
-
-    ``defect`` is null for a good record, else one of ``tombstone``, ``blank``,
-    ``unparseable`` or ``nested_value``; id and name are null then.
-    """
-    canonical = text.rlike(CANONICAL_EVENT)
-    blank = is_blank(text)
-    strict = F.from_json(text, "id string, name string")
-    slow = _read_events_lenient(F.when(~canonical & ~blank, text))
-    defect = (F.when(text.isNull(), F.lit(TOMBSTONE))
-              .when(canonical, F.lit(None).cast("string"))
-              .when(blank, F.lit(BLANK))
-              .otherwise(slow["defect"]))
-    good = defect.isNull()
-    event_id = F.when(good, F.when(canonical, strict["id"]).otherwise(slow["id"]))
-    name = F.when(good, F.when(canonical, strict["name"]).otherwise(slow["name"]))
-    return event_id, name, defect
+CANONICAL = "canonical"
 
 
 def decode_events(envelopes: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Envelopes decoded into ``id``, ``name``, ``good`` and ``defect``.
 
-    ``keep`` lists the envelope columns to carry along (default: topic,
-    partition, offset, timestamp).
+    ``defect`` is null for a good record, else one of ``tombstone``, ``blank``,
+    ``unparseable`` or ``nested_value``; id and name are null then. ``keep``
+    lists the envelope columns to carry along (default: topic, partition,
+    offset, timestamp).
+
+    The shape test and the strict parse each run once per row in their own
+    projection; the lenient reader receives only the rows that are neither
+    canonical, blank nor null.
     """
     keep = keep if keep is not None else ["topic", "partition", "offset", "timestamp"]
-    staged = envelopes.select(*keep, utf8_text("value").alias("_text"))
-    event_id, name, defect = decode_columns(F.col("_text"))
-    decoded = staged.select(*keep, event_id.alias("id"), name.alias("name"), defect.alias("defect"))
-    return decoded.withColumn("good", F.col("defect").isNull())
+    text = F.col("_text")
+    shape = (F.when(text.isNull(), F.lit(TOMBSTONE))
+             .when(text.rlike(CANONICAL_EVENT), F.lit(CANONICAL))
+             .when(is_blank(text), F.lit(BLANK)))
+    staged = envelopes.select(*keep, utf8_text("value").alias("_text")).select(*keep, "_text", shape.alias("_shape"))
+    canonical = F.col("_shape") == CANONICAL
+    parsed = staged.select(
+        *keep, "_shape",
+        F.when(canonical, F.from_json(text, "id string, name string")).alias("_strict"),
+        _read_events_lenient(F.when(F.col("_shape").isNull(), text)).alias("_lenient"))
+    defect = (F.when(canonical, F.lit(None).cast("string"))
+              .when(F.col("_shape").isNotNull(), F.col("_shape"))
+              .otherwise(F.col("_lenient.defect")))
+    decoded = parsed.select(*keep, "_shape", "_strict", "_lenient", defect.alias("defect"))
+    good = F.col("defect").isNull()
+    fields = [F.when(good, F.when(canonical, F.col(f"_strict.{f}")).otherwise(F.col(f"_lenient.{f}"))).alias(f)
+              for f in ("id", "name")]
+    return decoded.select(*keep, *fields, "defect", good.alias("good"))
 
 
 INT32_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
@@ -90,7 +93,7 @@ INT32_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 def strict_int_id(id_text: Column) -> tuple[Column, Column]:
     """(id as int, id ok) for a decoded id: null, or a whole number in 32-bit range."""
-    as_dec = F.when(id_text.rlike(INT32_TEXT), id_text).try_cast("decimal(38,8)")
+    as_dec = F.when(id_text.rlike(INT32_TEXT), id_text).try_cast("decimal(38,18)")
     whole = as_dec.isNotNull() & (as_dec == F.floor(as_dec))
     in_range = (as_dec >= F.lit(-2147483648)) & (as_dec <= F.lit(2147483647))
     ok = id_text.isNull() | (whole & in_range)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_CHUNK = 1 << 16
 
-_AGGS = {"max": F.max, "sum": F.sum, "count": F.count}
+_AGGS = {"max": F.max, "sum": F.sum}
 
 
 def _combine(agg: str, carry: Column, local: Column) -> Column:
@@ -36,16 +36,23 @@ def running_aggregate(df: DataFrame, keys: list[str], chunk_cols: list[str], ord
     ``chunk_cols + order_cols`` up to this row (or strictly before it when
     ``inclusive`` is false).
 
-    ``chunk_cols`` must not decrease along the order and should split each key
-    into pieces of bounded size. ``agg`` is ``max``, ``sum`` or ``count``.
+    ``agg`` is ``max`` or ``sum``; sums take non-negative values. Key and chunk
+    columns must not be null, ``chunk_cols`` must not decrease along the order
+    and should split each key into pieces of bounded size.
     """
     fn = _AGGS[agg]
-    upper = Window.currentRow if inclusive else -1
-    in_chunk = (Window.partitionBy(*keys, *chunk_cols).orderBy(*order_cols)
-                .rowsBetween(Window.unboundedPreceding, upper))
-    local = df.withColumn("_local", fn(value).over(in_chunk))
-
-    summaries = df.groupBy(*keys, *chunk_cols).agg(fn(value).alias("_chunk_agg"))
+    whole = Window.partitionBy(*keys, *chunk_cols).orderBy(*order_cols)
+    running = whole.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = df.withColumn("_through", fn(value).over(running))
+    if not inclusive:
+        local = local.withColumn("_local", fn(value).over(whole.rowsBetween(Window.unboundedPreceding, -1)))
+    else:
+        local = local.withColumn("_local", F.col("_through"))
+
+    # The chunk summary is the greatest running value of the chunk, so it is
+    # computed from the windowed rows: the input is shuffled once, by
+    # (keys, chunk), and that shuffle also serves the join below.
+    summaries = local.groupBy(*keys, *chunk_cols).agg(F.max("_through").alias("_chunk_agg"))
     earlier = (Window.partitionBy(*keys).orderBy(*chunk_cols)
                .rowsBetween(Window.unboundedPreceding, -1))
     carry_agg = F.max if agg == "max" else F.sum
@@ -54,10 +61,10 @@ def running_aggregate(df: DataFrame, keys: list[str], chunk_cols: list[str], ord
     carries = summaries.select(*[F.col(c).alias(r) for c, r in zip(join_cols, renamed)],
                                carry_agg("_chunk_agg").over(earlier).alias("_carry"))
 
-    condition = [local[c].eqNullSafe(carries[r]) for c, r in zip(join_cols, renamed)]
+    condition = [local[c] == carries[r] for c, r in zip(join_cols, renamed)]
     joined = local.join(carries, on=condition, how="left").drop(*renamed)
     result = _combine(agg, F.col("_carry"), F.col("_local"))
-    return joined.withColumn(out, result).drop("_local", "_carry")
+    return joined.withColumn(out, result).drop("_local", "_through", "_carry")
 
 
 def previous_value(df: DataFrame, keys: list[str], order: str, out: str,

@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventflow.operators import envelopes as env
-from eventflow.operators import offsets
+from eventflow.operators import forecast, offsets
+from eventflow.session import new_work_dir
 from eventflow.sources import tables
+from eventflow.sources.topics import read_envelope_stream
+from eventflow.streaming.archive import read_archive, start_archive
 
 SUBSCRIBED_TOPICS = "events, signals,events"
 
@@ -204,3 +207,19 @@ SELECT cl.query_name, cl.batch_id, cl.partitions, cl.claimed, coalesce(f.message
        coalesce(f.bytes, 0) AS bytes, f.min_ts, f.max_ts, cl.committed_at
 FROM cl LEFT JOIN f ON f.query_name = cl.query_name AND f.batch_id = cl.batch_id
 """
+
+
+def forecast_topic_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Per-topic minute volumes forecast for the hour after the data ends, with 95% intervals."""
+    return forecast.forecast(tables.messages(spark, root))
+
+
+def archive_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Archive the topic log by topic and day as a checkpointed stream, restart it,
+    and read the archive back: each record once."""
+    base = new_work_dir(spark, "archive")
+    for _attempt in range(2):
+        stream = read_envelope_stream(spark, root, glob="messages.parquet")
+        query = start_archive(stream, f"{base}/data", f"{base}/checkpoint", {"availableNow": True})
+        query.awaitTermination(3600)
+    return read_archive(spark, f"{base}/data")
