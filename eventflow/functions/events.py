@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from eventflow.functions.lenient_json import read_event
 from eventflow.functions.text import is_blank, utf8_text
+from eventflow.sources.tables import spread_if_under_split
 
 TOMBSTONE = "tombstone"
 BLANK = "blank"
@@ -52,6 +53,11 @@ def _read_events_lenient(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"id": ids, "name": names, "defect": defects})
 
 
+# Marked non-deterministic so that the optimizer evaluates it exactly once, in
+# its own projection, instead of copying it into filters pushed below it.
+_read_events_lenient = _read_events_lenient.asNondeterministic()
+
+
 CANONICAL = "canonical"
 
 
@@ -72,7 +78,8 @@ def decode_events(envelopes: DataFrame, keep: list[str] | None = None) -> DataFr
     shape = (F.when(text.isNull(), F.lit(TOMBSTONE))
              .when(text.rlike(CANONICAL_EVENT), F.lit(CANONICAL))
              .when(is_blank(text), F.lit(BLANK)))
-    staged = envelopes.select(*keep, utf8_text("value").alias("_text")).select(*keep, "_text", shape.alias("_shape"))
+    pruned = spread_if_under_split(envelopes.select(*dict.fromkeys([*keep, "value"])))
+    staged = pruned.select(*keep, utf8_text("value").alias("_text")).select(*keep, "_text", shape.alias("_shape"))
     canonical = F.col("_shape") == CANONICAL
     parsed = staged.select(
         *keep, "_shape",

@@ -37,8 +37,12 @@ def message_values(envelopes: DataFrame) -> DataFrame:
 
 
 def distinct_records(envelopes: DataFrame) -> DataFrame:
-    """Each (topic, partition, offset) once. Copies of a record are identical."""
-    return envelopes.dropDuplicates(RECORD_KEY)
+    """Each (topic, partition, offset) once.
+
+    Copies of a record are identical in every column, so a distinct over the
+    rows (a hash aggregate) removes them.
+    """
+    return envelopes.select(*ENVELOPE_COLUMNS).distinct()
 
 
 def duplicate_deliveries(envelopes: DataFrame) -> DataFrame:
@@ -57,7 +61,7 @@ def republished_payloads(envelopes: DataFrame) -> DataFrame:
     """
     records = (envelopes.filter(F.col("value").isNotNull())
                .select(*RECORD_KEY, "timestamp", "value")
-               .dropDuplicates(RECORD_KEY)
+               .distinct()
                .withColumn("_h", F.xxhash64("value")))
     group = ["topic", "partition", "timestamp", "_h"]
     candidates = (records.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
@@ -84,7 +88,7 @@ def late_messages(envelopes: DataFrame, allowed_seconds: float = 60.0,
                   chunk_width: int = DEFAULT_CHUNK) -> DataFrame:
     """Records whose producer time is more than ``allowed_seconds`` behind the
     greatest time of earlier offsets of the same partition."""
-    records = envelopes.select(*RECORD_KEY, "timestamp").dropDuplicates(RECORD_KEY)
+    records = envelopes.select(*RECORD_KEY, "timestamp").distinct()
     staged = records.withColumn("_chunk", F.floor(F.col("offset") / F.lit(chunk_width)))
     scanned = running_aggregate(staged, ["topic", "partition"], ["_chunk"], ["offset"],
                                 "timestamp", "max", "_prior", inclusive=False)
@@ -97,14 +101,14 @@ def late_messages(envelopes: DataFrame, allowed_seconds: float = 60.0,
 def throughput(envelopes: DataFrame, unit: str = "minute") -> DataFrame:
     """Records and payload bytes per topic per ``unit`` of message time."""
     records = (envelopes.select(*RECORD_KEY, "timestamp", F.coalesce(F.length("value"), F.lit(0)).alias("_bytes"))
-               .dropDuplicates(RECORD_KEY))
+               .distinct())
     return (records.groupBy("topic", F.date_trunc(unit, "timestamp").alias(unit))
             .agg(F.count(F.lit(1)).alias("messages"), F.sum("_bytes").cast("long").alias("bytes")))
 
 
 def partition_skew(envelopes: DataFrame) -> DataFrame:
     """Per topic: partitions with records, records, the largest partition and max/mean."""
-    per_partition = (envelopes.select(*RECORD_KEY).dropDuplicates(RECORD_KEY)
+    per_partition = (envelopes.select(*RECORD_KEY).distinct()
                      .groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("n")))
     return (per_partition.groupBy("topic")
             .agg(F.count(F.lit(1)).alias("partitions"), F.sum("n").cast("long").alias("messages"),
@@ -121,14 +125,14 @@ def sample_records(envelopes: DataFrame, fraction: float, seed: int) -> DataFram
     """
     scale = 1 << 52
     u = F.pmod(F.xxhash64(F.lit(seed), "topic", "partition", "offset"), F.lit(scale)) / F.lit(float(scale))
-    return envelopes.filter(u < F.lit(fraction)).dropDuplicates(RECORD_KEY).select(*ENVELOPE_COLUMNS)
+    return envelopes.filter(u < F.lit(fraction)).select(*ENVELOPE_COLUMNS).distinct()
 
 
 def payload_size_quantiles(envelopes: DataFrame, accuracy: int = 20000) -> DataFrame:
     """Approximate p50, p90 and p99 and the exact maximum of payload bytes per topic."""
     sizes = (envelopes.filter(F.col("value").isNotNull())
              .select(*RECORD_KEY, F.length("value").cast("long").alias("size"))
-             .dropDuplicates(RECORD_KEY))
+             .distinct())
     q = F.percentile_approx("size", [0.5, 0.9, 0.99], accuracy)
     return (sizes.groupBy("topic")
             .agg(F.count(F.lit(1)).alias("messages"), q.alias("_q"), F.max("size").alias("max_bytes"))

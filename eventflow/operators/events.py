@@ -39,21 +39,29 @@ def word_count_defect(decoded: DataFrame) -> Column:
 
 def judged_records(envelopes: DataFrame, topics: list[str], keep: list[str] | None = None) -> DataFrame:
     """Distinct records of ``topics`` decoded, with ``reason`` set by the rules of
-    the job that reads each topic (texts: word count; others: ingest)."""
-    keep = keep or ["topic", "partition", "offset", "timestamp"]
-    records = envelopes.filter(F.col("topic").isin(topics)).dropDuplicates(RECORD_KEY)
-    decoded = decode_events(records, keep)
+    the job that reads each topic (texts: word count; others: ingest).
+
+    Records are decoded in the scan stage and de-duplicated afterwards, so the
+    shuffle carries decoded fields rather than raw payloads. Copies of a record
+    are identical and decode identically, so ``distinct`` over the projected
+    columns (a hash aggregate) removes them. ``keep`` must include the record
+    key (topic, partition, offset).
+    """
+    keep = list(dict.fromkeys([*RECORD_KEY, *(keep or ["timestamp"])]))
+    decoded = decode_events(envelopes.filter(F.col("topic").isin(topics)), keep)
     reason = F.when(F.col("topic") == "texts", word_count_defect(decoded)).otherwise(ingest_defect(decoded))
-    return decoded.withColumn("reason", reason)
+    return decoded.withColumn("reason", reason).select(
+        *keep, "id", "name", "good", "defect", "reason").distinct()
 
 
 def good_events(envelopes: DataFrame, topic: str = "events", keep: list[str] | None = None) -> DataFrame:
     """Distinct records of ``topic`` that the ingest job applies: readable, with a
     non-empty id. Columns: ``keep`` + id, name."""
     keep = keep or ["topic", "partition", "offset", "timestamp"]
-    records = envelopes.filter(F.col("topic") == topic).dropDuplicates(RECORD_KEY)
-    decoded = decode_events(records, keep)
-    return decoded.filter(ingest_defect(decoded).isNull()).select(*keep, "id", "name")
+    cols = list(dict.fromkeys([*RECORD_KEY, *keep]))
+    decoded = decode_events(envelopes.filter(F.col("topic") == topic), cols)
+    accepted = decoded.filter(ingest_defect(decoded).isNull())
+    return accepted.select(*cols, "id", "name").distinct().select(*keep, "id", "name")
 
 
 def quarantine(judged: DataFrame) -> DataFrame:
@@ -73,8 +81,8 @@ def bad_record_rates(judged: DataFrame) -> DataFrame:
 def key_id_mismatch(envelopes: DataFrame) -> DataFrame:
     """Keyed event records whose key text differs from the payload id (or that are unreadable)."""
     records = (envelopes.filter((F.col("topic") == "events") & F.col("key").isNotNull())
-               .dropDuplicates(RECORD_KEY))
-    decoded = decode_events(records.withColumn("key_text", utf8_text("key")), ["partition", "offset", "key_text"])
+               .withColumn("key_text", utf8_text("key")))
+    decoded = decode_events(records, [*RECORD_KEY, "key_text"]).distinct()
     differs = ~F.col("good") | F.col("id").isNull() | (F.col("id") != F.col("key_text"))
     return decoded.filter(differs).select("partition", "offset", "key_text", "id")
 

@@ -11,7 +11,8 @@ from eventflow.schemas import QUERY_TOPIC, RECORD_KEY
 
 def committed_ranges(committed: DataFrame) -> DataFrame:
     """The offset log with identical repeated rows counted once."""
-    return committed.dropDuplicates(["query_name", "batch_id", "topic", "partition"])
+    return committed.select("query_name", "batch_id", "topic", "partition", "start_offset", "end_offset",
+                            "committed_at").distinct()
 
 
 def assign_batches(records: DataFrame, committed: DataFrame, query_topics: dict[str, str] | None = None,
@@ -54,7 +55,7 @@ def consumer_lag(envelopes: DataFrame, committed: DataFrame) -> DataFrame:
     """Per (query, topic, partition): committed end, log end, lag and pending records."""
     per_partition = (committed_ranges(committed).groupBy("query_name", "topic", "partition")
                      .agg(F.max("end_offset").alias("committed_end"), F.max("committed_at").alias("last_commit")))
-    offsets = envelopes.select(*RECORD_KEY).dropDuplicates(RECORD_KEY)
+    offsets = envelopes.select(*RECORD_KEY).distinct()
     log_end = offsets.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_log_end"))
     pending = (offsets.join(per_partition.select("query_name", "topic", "partition", "committed_end"),
                             ["topic", "partition"])
@@ -79,7 +80,7 @@ def batch_sizes(envelopes: DataFrame, committed: DataFrame, chunk_width: int = D
                     F.max("committed_at").alias("committed_at")))
     queries = ranges.select("query_name", "topic").distinct()
     records = (envelopes.select(*RECORD_KEY, "timestamp", F.coalesce(F.length("value"), F.lit(0)).alias("_bytes"))
-               .dropDuplicates(RECORD_KEY))
+               .distinct())
     present = _assign_all_queries(records, ranges, queries, chunk_width)
     found = (present.filter(F.col("batch_id").isNotNull())
              .groupBy("query_name", "batch_id")

@@ -22,12 +22,20 @@ def text_records(envelopes: DataFrame, keep: list[str] | None = None, distinct_o
     """Distinct text-event records the word count accepts (readable, non-null name).
 
     ``distinct_on`` defaults to (topic, partition, offset); the retry-free count
-    passes (topic, partition, value, timestamp) to count a repeated payload once.
+    passes (topic, partition, value, timestamp) to count a repeated payload
+    once. Records are decoded before they are de-duplicated, so the shuffle
+    carries names rather than raw payloads.
     """
     keep = keep or ["partition", "offset", "timestamp"]
-    records = envelopes.filter(F.col("topic") == TEXT_TOPIC).dropDuplicates(distinct_on or RECORD_KEY)
-    decoded = decode_events(records, keep)
-    return decoded.filter(word_count_defect(decoded).isNull()).select(*keep, "name")
+    distinct_on = distinct_on or RECORD_KEY
+    cols = list(dict.fromkeys([*distinct_on, *keep]))
+    decoded = decode_events(envelopes.filter(F.col("topic") == TEXT_TOPIC), cols)
+    accepted = decoded.filter(word_count_defect(decoded).isNull())
+    if set(keep) <= set(distinct_on) | {"name"} or distinct_on == RECORD_KEY:
+        # Rows equal in distinct_on are equal in every kept column, so a
+        # hash-aggregated distinct removes them.
+        return accepted.select(*cols, "name").distinct().select(*keep, "name")
+    return accepted.dropDuplicates(distinct_on).select(*keep, "name")
 
 
 def tokens(records: DataFrame, keep: list[str] | None = None) -> DataFrame:

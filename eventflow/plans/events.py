@@ -97,10 +97,10 @@ def id_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 def heartbeat_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Silences longer than ten minutes in each node's signal stream."""
-    records = tables.messages(spark, root).filter(F.col("topic") == "signals").dropDuplicates(
-        ["topic", "partition", "offset"])
-    decoded = decode(records, ["timestamp"])
-    nodes = decoded.filter(F.col("good") & F.col("id").isNotNull() & (F.col("id") != ""))
+    records = tables.messages(spark, root).filter(F.col("topic") == "signals")
+    decoded = decode(records, ["topic", "partition", "offset", "timestamp"])
+    nodes = (decoded.filter(F.col("good") & F.col("id").isNotNull() & (F.col("id") != ""))
+             .select("topic", "partition", "offset", "timestamp", "id").distinct())
     return ev.silences(nodes, 600).select("id", "gap_start", "gap_end", "gap_seconds")
 
 

@@ -115,9 +115,9 @@ def normalized_word_count(spark: SparkSession, root: str) -> DataFrame:
 
 def retry_free_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Seeded totals counting a payload repeated with the same producer time once."""
-    records = wd.text_records(tables.messages(spark, root), ["partition", "offset"],
+    records = wd.text_records(tables.messages(spark, root), ["partition"],
                               distinct_on=["topic", "partition", "value", "timestamp"])
-    counts = wd.count_words(wd.words(records, ["partition", "offset"]))
+    counts = wd.count_words(wd.words(records, []))
     return wd.seeded_totals(counts, tables.word_totals(spark, root))
 
 

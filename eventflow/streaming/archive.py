@@ -38,7 +38,7 @@ def _held_records(spark: SparkSession, path: str) -> DataFrame | None:
 def archive_new_records(batch: DataFrame, path: str) -> None:
     """Append the batch's records that the archive at ``path`` does not hold yet."""
     spark = batch.sparkSession
-    staged = (batch.select(*ENVELOPE_COLUMNS).dropDuplicates(RECORD_KEY)
+    staged = (batch.select(*ENVELOPE_COLUMNS).distinct()
               .withColumn("day", F.to_date(F.col("timestamp"))))
     held = _held_records(spark, path)
     if held is not None:
