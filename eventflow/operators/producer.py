@@ -53,7 +53,8 @@ def pick(words: Column, seed: Column, run_id: Column, seq: Column) -> Column:
     return F.element_at(words, (F.floor(u * F.size(words)) + 1).cast("int"))
 
 
-def _with_seed(runs: DataFrame) -> DataFrame:
+def with_seed(runs: DataFrame) -> DataFrame:
+    """Runs with ``_seed``: their seed, or one random seed drawn now for runs without."""
     fallback = random.SystemRandom().getrandbits(63)
     return runs.withColumn("_seed", F.coalesce(F.col("seed"), F.lit(fallback)))
 
@@ -71,7 +72,7 @@ def _expand(runs: DataFrame, count: Column, chunk_rows: int) -> DataFrame:
 
 def generated_events(runs: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Events of every run with a usable vocabulary: run_id, seq, topic, id, name."""
-    staged = _with_seed(runs).withColumn("_words", usable_vocabulary(F.col("vocabulary")))
+    staged = with_seed(runs).withColumn("_words", usable_vocabulary(F.col("vocabulary")))
     usable = staged.filter(F.coalesce(F.size("_words"), F.lit(0)) > 0)
     rows = _expand(usable, F.coalesce(F.col("events"), F.lit(0)).cast("long"), chunk_rows)
     return rows.select("run_id", "seq", trim_white_space(F.col("topic")).alias("topic"),
@@ -92,7 +93,7 @@ def paced_events(runs: DataFrame, horizon_ms: int = _TEN_MINUTES_MS, chunk_rows:
     emits all its events at once; without an event count it has no bound and
     emits nothing here.
     """
-    staged = _with_seed(runs).withColumn("_words", usable_vocabulary(F.col("vocabulary")))
+    staged = with_seed(runs).withColumn("_words", usable_vocabulary(F.col("vocabulary")))
     usable = staged.filter(F.coalesce(F.size("_words"), F.lit(0)) > 0)
     pause = F.col("pause_ms").cast("long")
     due = F.when(pause > 0, F.ceil(F.lit(horizon_ms) / pause).cast("long"))

@@ -96,3 +96,53 @@ def test_word_count_stream_with_restart_matches_replay(spark):
     got = KeyedTable.open(spark, f"{work}/table").read().select(
         "word", F.coalesce("amount", F.lit(0)).cast("long").alias("amount"))
     assert_same_rows(got, pw.count_words(spark, ROOT).toPandas())
+
+
+def test_running_count_stream_with_restart_matches_batch(spark):
+    from eventflow.streaming.running_count import start_running_count
+
+    work = tempfile.mkdtemp(prefix="running-stream-", dir="/tmp")
+    staging, live = os.path.join(work, "staging"), os.path.join(work, "live")
+    os.makedirs(staging), os.makedirs(live)
+    files = stage_batches(ROOT, "word-counter", staging)
+    table = KeyedTable.create(spark, f"{work}/table", "word", WORD_TOTAL, base=f"{ROOT}/word_totals.parquet")
+
+    def start(stream):
+        return start_running_count(stream, table, f"{work}/checkpoint", f"{work}/out", "texts",
+                                   trigger={"availableNow": True})
+
+    half = len(files) // 2
+    for f in files[:half]:
+        os.link(f, os.path.join(live, os.path.basename(f)))
+    run_stream(start, spark, live)
+    for f in files[half:]:
+        os.link(f, os.path.join(live, os.path.basename(f)))
+    run_stream(start, spark, live)
+    got = spark.read.parquet(f"{work}/out")
+    assert_same_rows(got.select("partition", "offset", "pos", "word", "amount"),
+                     pw.running_count(spark, ROOT).toPandas())
+
+
+def test_paced_producer_stream_matches_generator(spark):
+    from eventflow.operators import producer as pr
+    from eventflow.streaming.producer import paced_run, start_producer
+
+    runs = spark.read.parquet(f"{data_dir('sf0.01')}/producer_runs.parquet")
+    run = runs.filter("seed is not null and events >= 5 and size(vocabulary) > 0").orderBy("run_id").first()
+    work = tempfile.mkdtemp(prefix="producer-stream-", dir="/tmp")
+    query = start_producer(paced_run(spark, run, test_batches=True), f"{work}/topic", f"{work}/checkpoint",
+                           {"processingTime": "0 seconds"})
+    deadline = time.time() + 120
+    while time.time() < deadline:
+        try:
+            if spark.read.parquet(f"{work}/topic").count() >= 5:
+                break
+        except Exception:
+            pass
+        time.sleep(1)
+    query.stop()
+    produced = spark.read.parquet(f"{work}/topic").toPandas()
+    assert len(produced) >= 5
+    expected = pr.produced_records(runs.filter(F.col("run_id") == run["run_id"])).toPandas().set_index("seq")
+    for seq, value, topic in zip(produced.seq, produced.value, produced.topic):
+        assert value == expected.loc[seq, "value"] and topic == expected.loc[seq, "topic"]
