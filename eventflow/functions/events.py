@@ -27,8 +27,9 @@ BLANK = "blank"
 _JSON_STRING = (r'"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u(?![dD][89a-fA-F])[0-9a-fA-F]{4})'
                 r'[^"\\\x00-\x1f]*+)*+"')
 _JSON_INTEGER = r"(?:0|-?[1-9][0-9]*+)"
-CANONICAL_EVENT = (rf'^\{{"id":(?:{_JSON_STRING}|{_JSON_INTEGER}|null),'
-                   rf'"name":(?:{_JSON_STRING}|null)\}}$')
+# The producer's compact form: id, then name (left out when null).
+CANONICAL_EVENT = (rf'^\{{"id":(?:{_JSON_STRING}|{_JSON_INTEGER}|null)'
+                   rf'(?:,"name":(?:{_JSON_STRING}|null))?\}}$')
 
 _DECODED = T.StructType([
     T.StructField("id", T.StringType()),
