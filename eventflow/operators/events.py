@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventflow.functions.events import decode_events
+from eventflow.functions.events import decode_events, strict_int_id
 from eventflow.functions.text import utf8_text
 from eventflow.operators.scans import running_aggregate
 from eventflow.schemas import RECORD_KEY
@@ -13,6 +13,7 @@ from eventflow.schemas import RECORD_KEY
 MISSING_ID = "missing_id"
 EMPTY_ID = "empty_id"
 NULL_NAME = "null_name"
+BAD_ID = "bad_id"
 
 # The producer's vocabulary, in the order it lists the words.
 PRODUCER_VOCABULARY = ["one", "two", "three", "four", "five", "six", "seven", "eight", "nine", "ten"]
@@ -31,10 +32,16 @@ def ingest_defect(decoded: DataFrame) -> Column:
             .when(F.col("id") == "", F.lit(EMPTY_ID)))
 
 
-def word_count_defect(decoded: DataFrame) -> Column:
-    """Why the word-count job rejects a decoded record, or null when it counts it."""
-    return (F.when(~F.col("good"), F.col("defect"))
-            .when(F.col("name").isNull(), F.lit(NULL_NAME)))
+def word_count_defect(decoded: DataFrame, strict_ids: bool = False) -> Column:
+    """Why the word-count job rejects a decoded record, or null when it counts it.
+
+    With ``strict_ids`` an id that is not null and not a whole number in the
+    32-bit range (``bad_id``) also rejects the record.
+    """
+    reason = F.when(~F.col("good"), F.col("defect"))
+    if strict_ids:
+        reason = reason.when(~strict_int_id(F.col("id"))[1], F.lit(BAD_ID))
+    return reason.when(F.col("name").isNull(), F.lit(NULL_NAME))
 
 
 def judged_records(envelopes: DataFrame, topics: list[str], keep: list[str] | None = None) -> DataFrame:

@@ -18,19 +18,21 @@ from eventflow.schemas import RECORD_KEY
 TEXT_TOPIC = "texts"
 
 
-def text_records(envelopes: DataFrame, keep: list[str] | None = None, distinct_on: list[str] | None = None) -> DataFrame:
+def text_records(envelopes: DataFrame, keep: list[str] | None = None, distinct_on: list[str] | None = None,
+                 strict_ids: bool = False) -> DataFrame:
     """Distinct text-event records the word count accepts (readable, non-null name).
 
     ``distinct_on`` defaults to (topic, partition, offset); the retry-free count
     passes (topic, partition, value, timestamp) to count a repeated payload
     once. Records are decoded before they are de-duplicated, so the shuffle
-    carries names rather than raw payloads.
+    carries names rather than raw payloads. ``strict_ids`` also rejects records
+    whose id is not a 32-bit integer.
     """
     keep = keep or ["partition", "offset", "timestamp"]
     distinct_on = distinct_on or RECORD_KEY
     cols = list(dict.fromkeys([*distinct_on, *keep]))
     decoded = decode_events(envelopes.filter(F.col("topic") == TEXT_TOPIC), cols)
-    accepted = decoded.filter(word_count_defect(decoded).isNull())
+    accepted = decoded.filter(word_count_defect(decoded, strict_ids).isNull())
     if set(keep) <= set(distinct_on) | {"name"} or distinct_on == RECORD_KEY:
         # Rows equal in distinct_on are equal in every kept column, so a
         # hash-aggregated distinct removes them.

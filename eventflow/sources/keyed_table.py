@@ -113,7 +113,9 @@ class KeyedTable:
         if batch_col is None:
             staged = rows.select(*cols).withColumn("batch", F.lit(batch).cast("long"))
         else:
-            staged = rows.select(*cols, F.col(batch_col).cast("long").alias("batch"))
+            # Contiguous batch ranges per task: each task writes files for few
+            # batches, so a replay of many batches does not multiply small files.
+            staged = rows.select(*cols, F.col(batch_col).cast("long").alias("batch")).repartitionByRange("batch")
         (staged.withColumn("run", F.lit(run).cast("long"))
          .write.mode("append").partitionBy("run", "batch").parquet(f"{self.path}/changes/gen={self.gen}"))
 

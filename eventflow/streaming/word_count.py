@@ -32,7 +32,7 @@ def freeze_seed(spark: SparkSession, table: KeyedTable, seed_path: str) -> DataF
     return spark.read.schema(WORD_TOTAL).parquet(seed_path)
 
 
-def stream_words(envelopes: DataFrame, topics: list[str], dedupe: bool = True) -> DataFrame:
+def stream_words(envelopes: DataFrame, topics: list[str], dedupe: bool = True, strict_ids: bool = False) -> DataFrame:
     """Non-empty words of the accepted text events of a stream of envelopes.
 
     ``dedupe`` removes re-delivered copies of a (topic, partition, offset); it
@@ -43,20 +43,22 @@ def stream_words(envelopes: DataFrame, topics: list[str], dedupe: bool = True) -
     if dedupe:
         records = records.dropDuplicates(RECORD_KEY)
     decoded = decode_events(records, ["partition", "offset"])
-    accepted = decoded.filter(ev.word_count_defect(decoded).isNull())
+    accepted = decoded.filter(ev.word_count_defect(decoded, strict_ids).isNull())
     return wd.words(accepted, [])
 
 
 def start_word_count(envelopes: DataFrame, table: KeyedTable, checkpoint: str, topics: str | list[str] = "texts",
-                     run: int = 0, trigger: dict | None = None, dedupe: bool = True) -> StreamingQuery:
+                     run: int = 0, trigger: dict | None = None, dedupe: bool = True,
+                     strict_ids: bool = False) -> StreamingQuery:
     """Start the word count over a streaming DataFrame of envelopes.
 
     ``run`` must rise with every new checkpoint; ``trigger`` defaults to a
-    micro-batch every five seconds.
+    micro-batch every five seconds. ``strict_ids`` rejects text events whose
+    id is not a 32-bit integer.
     """
     spark = envelopes.sparkSession
     seed = freeze_seed(spark, table, f"{checkpoint.rstrip('/')}-seed")
-    counts = stream_words(envelopes, parse_topic_list(topics), dedupe).groupBy("word").count()
+    counts = stream_words(envelopes, parse_topic_list(topics), dedupe, strict_ids).groupBy("word").count()
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         totals = (batch.join(seed.withColumnRenamed("amount", "_stored"), "word", "left")

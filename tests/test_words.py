@@ -169,3 +169,16 @@ def test_sketch_bounds(spark, case):
     for d, e in zip(est.day, est.words_estimate):
         exact = len(days[pd.Timestamp(d)])
         assert abs(e - exact) <= 0.05 * exact
+
+
+def test_strict_ids_reject_only_bad_ids(spark):
+    from eventflow.operators import words as wd
+    from eventflow.plans import events as pe
+    from eventflow.sources import tables
+
+    root = data_dir("odd")
+    lenient = wd.text_records(tables.messages(spark, root), ["partition", "offset"])
+    strict = wd.text_records(tables.messages(spark, root), ["partition", "offset"], strict_ids=True)
+    checked = pe.decode_text_events(spark, root).filter("good and name is not null").select("partition", "offset")
+    assert_same_rows(strict.select("partition", "offset").distinct(), checked.distinct().toPandas())
+    assert strict.count() <= lenient.count()
