@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventflow.functions.text import utf8_text
 from eventflow.operators.scans import DEFAULT_CHUNK, previous_value, running_aggregate
 from eventflow.schemas import ENVELOPE_COLUMNS, RECORD_KEY
+from eventflow.functions.time import truncate
 
 
 def parse_topic_list(topics: str | list[str]) -> list[str]:
@@ -102,7 +103,7 @@ def throughput(envelopes: DataFrame, unit: str = "minute") -> DataFrame:
     """Records and payload bytes per topic per ``unit`` of message time."""
     records = (envelopes.select(*RECORD_KEY, "timestamp", F.coalesce(F.length("value"), F.lit(0)).alias("_bytes"))
                .distinct())
-    return (records.groupBy("topic", F.date_trunc(unit, "timestamp").alias(unit))
+    return (records.groupBy("topic", truncate("timestamp", unit).alias(unit))
             .agg(F.count(F.lit(1)).alias("messages"), F.sum("_bytes").cast("long").alias("bytes")))
 
 

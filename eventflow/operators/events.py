@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from eventflow.functions.events import decode_events, strict_int_id
 from eventflow.functions.text import utf8_text
 from eventflow.operators.scans import running_aggregate
+from eventflow.session import materialize
 from eventflow.schemas import RECORD_KEY
+from eventflow.functions.time import floor_time, truncate
 
 MISSING_ID = "missing_id"
 EMPTY_ID = "empty_id"
@@ -79,7 +81,7 @@ def quarantine(judged: DataFrame) -> DataFrame:
 
 def bad_record_rates(judged: DataFrame) -> DataFrame:
     """Per topic, partition and hour: records, rejected records and their rate."""
-    return (judged.groupBy("topic", "partition", F.date_trunc("hour", "timestamp").alias("hour"))
+    return (judged.groupBy("topic", "partition", truncate("timestamp", "hour").alias("hour"))
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.count(F.col("reason")).alias("bad"))
             .withColumn("rate", F.col("bad") / F.col("messages")))
@@ -120,8 +122,8 @@ def unexpected_names(good: DataFrame, vocabulary: list[str] | None = None) -> Da
 
 def top_ids(good: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` ids with most records (ties by id) and their share of all records."""
-    total = good.select(F.count(F.lit(1))).scalar()
-    counts = good.groupBy("id").agg(F.count(F.lit(1)).alias("messages"))
+    counts = materialize(good.groupBy("id").agg(F.count(F.lit(1)).alias("messages")))
+    total = counts.select(F.sum("messages")).scalar()
     top = counts.orderBy(F.col("messages").desc(), F.col("id").asc()).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("messages").desc(), F.col("id").asc())).cast("int"))
@@ -134,13 +136,6 @@ def id_first_last_seen(good: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("messages"), F.count_distinct("name").alias("distinct_names")))
 
 
-def floor_time(ts: Column | str, seconds: int) -> Column:
-    """The timestamp floored to a multiple of ``seconds`` from the Unix epoch."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    width = seconds * 1_000_000
-    return F.timestamp_micros(F.floor(F.unix_micros(c) / F.lit(width)) * F.lit(width))
-
-
 def tumbling_counts(good: DataFrame, seconds: int = 300) -> DataFrame:
     """Records per name per tumbling window; null names form their own group."""
     return (good.groupBy(floor_time("timestamp", seconds).alias("window_start"), "name")

@@ -14,6 +14,7 @@ from eventflow.functions.text import split_at_spaces, split_at_white_space
 from eventflow.operators.events import word_count_defect
 from eventflow.operators.scans import running_aggregate
 from eventflow.schemas import RECORD_KEY
+from eventflow.functions.time import truncate
 
 TEXT_TOPIC = "texts"
 
@@ -117,7 +118,7 @@ def bigrams(records: DataFrame) -> DataFrame:
 
 def hourly_counts(word_rows: DataFrame) -> DataFrame:
     """Occurrences per word per hour of message time."""
-    return (word_rows.groupBy(F.date_trunc("hour", "timestamp").alias("window_start"), "word")
+    return (word_rows.groupBy(truncate("timestamp", "hour").alias("window_start"), "word")
             .agg(F.count(F.lit(1)).alias("amount")))
 
 

@@ -16,6 +16,7 @@ from eventflow.functions.stats import chi_square_p_value
 from eventflow.operators import events as ev
 from eventflow.session import new_work_dir
 from eventflow.sources import tables
+from eventflow.functions.time import truncate
 
 
 def decode_events(spark: SparkSession, root: str) -> DataFrame:
@@ -108,7 +109,7 @@ def name_uniformity_test(spark: SparkSession, root: str) -> DataFrame:
     """Per hour, a chi-square test that event names are uniform over the ten words."""
     vocabulary = ev.PRODUCER_VOCABULARY
     good = ev.good_events(tables.messages(spark, root)).filter(F.col("name").isin(vocabulary))
-    counts = good.groupBy(F.date_trunc("hour", "timestamp").alias("hour")).pivot("name", vocabulary).count()
+    counts = good.groupBy(truncate("timestamp", "hour").alias("hour")).pivot("name", vocabulary).count()
     n = sum(F.coalesce(F.col(w), F.lit(0)) for w in vocabulary)
     staged = counts.withColumn("messages", n.cast("long")).filter(F.col("messages") >= 50)
     expected = F.col("messages") / F.lit(len(vocabulary))
@@ -121,7 +122,7 @@ def name_uniformity_test(spark: SparkSession, root: str) -> DataFrame:
 def distinct_ids_per_hour_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct ids per hour (HyperLogLog++, 1% relative error)."""
     good = ev.good_events(tables.messages(spark, root))
-    return (good.groupBy(F.date_trunc("hour", "timestamp").alias("hour"))
+    return (good.groupBy(truncate("timestamp", "hour").alias("hour"))
             .agg(F.approx_count_distinct("id", 0.01).alias("ids_estimate")))
 
 

@@ -17,18 +17,19 @@ from eventflow.operators import events as ev
 from eventflow.operators import offsets
 from eventflow.operators.events import APPLY_ORDER
 from eventflow.schemas import EVENT, INGEST_QUERY, WORD_TOTAL
-from eventflow.session import new_work_dir
+from eventflow.session import materialize, new_work_dir
 from eventflow.sources import tables
 from eventflow.sources.keyed_table import KeyedTable
 from eventflow.streaming.ingest import reduce_winners
+from eventflow.functions.time import floor_time
 
 
 def applied_events(spark: SparkSession, root: str) -> DataFrame:
     """Good event records with ``batch_rank``: the committed batch, pending last."""
     committed = tables.committed_offsets(spark, root)
-    good = ev.good_events(tables.messages(spark, root))
+    good = materialize(ev.good_events(tables.messages(spark, root)))
     assigned = offsets.assign_batches(good, committed, {INGEST_QUERY: "events"})
-    return offsets.batch_order(assigned, committed)
+    return materialize(offsets.batch_order(assigned, committed))
 
 
 def _replayed_table(spark: SparkSession, root: str, purpose: str) -> KeyedTable:
@@ -121,7 +122,7 @@ def replay_event_table_by_batch(spark: SparkSession, root: str) -> DataFrame:
 def resume_ingest_after_stop(spark: SparkSession, root: str) -> DataFrame:
     """What a restarted ingest must still upsert: the winning pending record per id."""
     committed = tables.committed_offsets(spark, root)
-    good = ev.good_events(tables.messages(spark, root))
+    good = materialize(ev.good_events(tables.messages(spark, root)))
     assigned = offsets.assign_batches(good, committed, {INGEST_QUERY: "events"})
     pending = assigned.filter(F.col("batch_id").isNull())
     winner = F.max_by(F.struct("name", "timestamp", "partition", "offset"), F.struct(*APPLY_ORDER))
@@ -136,7 +137,7 @@ def watermarked_window_counts(spark: SparkSession, root: str) -> DataFrame:
     batch_max = applied.groupBy("batch_rank").agg(F.max("timestamp").alias("_max"))
     earlier = Window.orderBy("batch_rank").rowsBetween(Window.unboundedPreceding, -1)
     marks = batch_max.select("batch_rank", (F.max("_max").over(earlier) - F.expr("INTERVAL 10 MINUTES")).alias("_wm"))
-    staged = applied.join(marks, "batch_rank", "left").withColumn("window_start", ev.floor_time("timestamp", 300))
+    staged = applied.join(marks, "batch_rank", "left").withColumn("window_start", floor_time("timestamp", 300))
     late = F.col("_wm").isNotNull() & ((F.col("window_start") + F.expr("INTERVAL 5 MINUTES")) <= F.col("_wm"))
     return (staged.groupBy("window_start", "name")
             .agg(F.count(F.when(~late, 1)).alias("messages"), F.count(F.when(late, 1)).alias("dropped")))

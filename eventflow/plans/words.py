@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from eventflow.operators import offsets
 from eventflow.operators import words as wd
 from eventflow.schemas import WORD_COUNT_QUERY, WORD_TOTAL
-from eventflow.session import new_work_dir
+from eventflow.session import materialize, new_work_dir
 from eventflow.sources import tables
 from eventflow.sources.keyed_table import KeyedTable
+from eventflow.functions.time import truncate
 
 INT32_MAX = 2147483647
 
@@ -28,9 +29,9 @@ def _words(spark: SparkSession, root: str, keep: list[str]) -> DataFrame:
 def _ranked_words(spark: SparkSession, root: str) -> DataFrame:
     """Non-empty tokens with the batch_rank of their record."""
     committed = tables.committed_offsets(spark, root)
-    records = wd.text_records(tables.messages(spark, root), ["topic", "partition", "offset"])
+    records = materialize(wd.text_records(tables.messages(spark, root), ["topic", "partition", "offset"]))
     assigned = offsets.assign_batches(records, committed, {WORD_COUNT_QUERY: "texts"})
-    ranked = offsets.batch_order(assigned, committed)
+    ranked = materialize(offsets.batch_order(assigned, committed))
     return wd.words(ranked, ["batch_rank", "batch_id", "partition", "offset"])
 
 
@@ -90,7 +91,7 @@ def words_per_hour(spark: SparkSession, root: str) -> DataFrame:
 
 def trending_words(spark: SparkSession, root: str) -> DataFrame:
     """Hours where a word jumps well above its mean over the previous day."""
-    return wd.trending(wd.hourly_counts(_words(spark, root, ["timestamp"])))
+    return wd.trending(materialize(wd.hourly_counts(_words(spark, root, ["timestamp"]))))
 
 
 def seed_only_words(spark: SparkSession, root: str) -> DataFrame:
@@ -125,13 +126,14 @@ def resume_word_count_after_stop(spark: SparkSession, root: str) -> DataFrame:
     """Totals a restarted counter must write for words in pending records, with the pending count."""
     ranked = _ranked_words(spark, root)
     pending = ranked.filter(F.col("batch_id").isNull()).groupBy("word").agg(F.count(F.lit(1)).alias("pending"))
-    return pending.join(_totals(spark, root), "word", "left").select("word", "amount", "pending")
+    totals = wd.seeded_totals(wd.count_words(ranked), tables.word_totals(spark, root))
+    return pending.join(totals, "word", "left").select("word", "amount", "pending")
 
 
 def distinct_words_per_day_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate number of distinct words per day (HyperLogLog++, 1% relative error)."""
     return (_words(spark, root, ["timestamp"])
-            .groupBy(F.date_trunc("day", "timestamp").alias("day"))
+            .groupBy(truncate("timestamp", "day").alias("day"))
             .agg(F.approx_count_distinct("word", 0.01).alias("words_estimate")))
 
 
@@ -141,7 +143,7 @@ def heavy_hitter_words_approx(spark: SparkSession, root: str) -> DataFrame:
     Counts are exact: a partial-then-final aggregate per word keeps memory per
     task bounded, and exact counts meet any error allowance.
     """
-    counts = wd.count_words(_words(spark, root, []))
+    counts = materialize(wd.count_words(_words(spark, root, [])))
     total = counts.select(F.sum("amount")).scalar()
     return (counts.filter(F.col("amount") >= total * F.lit(0.001))
             .select("word", F.col("amount").alias("amount_estimate")))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.schemas import ENVELOPE_COLUMNS, RECORD_KEY
+from eventflow.functions.time import utc_date
 
 ARCHIVE_SCHEMA = ("key binary, value binary, partition int, offset bigint, timestamp timestamp, "
                   "timestampType int, topic string, day date")
@@ -39,7 +40,7 @@ def archive_new_records(batch: DataFrame, path: str) -> None:
     """Append the batch's records that the archive at ``path`` does not hold yet."""
     spark = batch.sparkSession
     staged = (batch.select(*ENVELOPE_COLUMNS).distinct()
-              .withColumn("day", F.to_date(F.col("timestamp"))))
+              .withColumn("day", utc_date("timestamp")))
     held = _held_records(spark, path)
     if held is not None:
         staged = staged.join(held, ["topic", "day", "partition", "offset"], "left_anti")
