@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.operators.envelopes import throughput
+from eventflow.session import materialize
 
 
 def minute_grid(envelopes: DataFrame) -> DataFrame:
     """Per-topic counts for every minute from the topic's first minute to the last minute of the data."""
-    counts = throughput(envelopes, "minute").select("topic", "minute", "messages")
+    counts = materialize(throughput(envelopes, "minute").select("topic", "minute", "messages"))
     last = counts.select(F.max("minute")).scalar()
     first = counts.groupBy("topic").agg(F.min("minute").alias("_lo"))
     grid = first.select("topic", F.explode(F.sequence("_lo", F.lit(last), F.expr("INTERVAL 1 MINUTE"))).alias("minute"))
@@ -28,7 +29,7 @@ def minute_grid(envelopes: DataFrame) -> DataFrame:
 def forecast(envelopes: DataFrame, horizon_minutes: int = 60, alpha: float = 0.05,
              spread_minutes: int = 360, z: float = 1.96) -> DataFrame:
     """Forecasts for the ``horizon_minutes`` minutes after the data ends, per topic."""
-    grid = minute_grid(envelopes)
+    grid = materialize(minute_grid(envelopes))
     end = grid.select(F.max("minute")).scalar()
     age = (F.unix_seconds(F.lit(end)) - F.unix_seconds("minute")) / 60
     weight = F.pow(F.lit(1 - alpha), age)
