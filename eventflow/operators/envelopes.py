@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventflow.functions.text import utf8_text
+from eventflow.functions.time import truncate
 from eventflow.operators.scans import DEFAULT_CHUNK, previous_value, running_aggregate
 from eventflow.schemas import ENVELOPE_COLUMNS, RECORD_KEY
-from eventflow.functions.time import truncate
 
 
 def parse_topic_list(topics: str | list[str]) -> list[str]:
@@ -107,6 +107,17 @@ def throughput(envelopes: DataFrame, unit: str = "minute") -> DataFrame:
             .agg(F.count(F.lit(1)).alias("messages"), F.sum("_bytes").cast("long").alias("bytes")))
 
 
+def invalid_utf8(envelopes: DataFrame) -> DataFrame:
+    """Per topic, partition and UTC hour: records with a value, and how many of
+    those values are not valid UTF-8 (consumers replace such bytes with U+FFFD)."""
+    records = (envelopes.filter(F.col("value").isNotNull())
+               .select(*RECORD_KEY, "timestamp", F.is_valid_utf8(F.col("value").cast("string")).alias("_ok"))
+               .distinct())
+    return (records.groupBy("topic", "partition", truncate("timestamp", "hour").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("messages"), F.count(F.when(~F.col("_ok"), 1)).alias("invalid"))
+            .withColumn("rate", F.col("invalid") / F.col("messages")))
+
+
 def partition_skew(envelopes: DataFrame) -> DataFrame:
     """Per topic: partitions with records, records, the largest partition and max/mean."""
     per_partition = (envelopes.select(*RECORD_KEY).distinct()

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from eventflow.functions.events import decode_events as decode
 from eventflow.functions.events import encode_event, strict_int_id
 from eventflow.functions.stats import chi_square_p_value
+from eventflow.functions.time import truncate
 from eventflow.operators import events as ev
 from eventflow.session import new_work_dir
 from eventflow.sources import tables
-from eventflow.functions.time import truncate
 
 
 def decode_events(spark: SparkSession, root: str) -> DataFrame:
@@ -131,6 +131,9 @@ def read_event_table(spark: SparkSession, root: str) -> DataFrame:
     return tables.event_store(spark, root)
 
 
+READ_EVENT_TABLE_SQL = "SELECT id, name FROM event_store"
+
+
 def encode_events(spark: SparkSession, root: str) -> DataFrame:
     """Each stored event as the compact JSON payload the producer sends."""
     store = tables.event_store(spark, root)

@@ -108,6 +108,11 @@ FROM r GROUP BY ALL
 """
 
 
+def invalid_utf8_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Payloads that are not valid UTF-8, per topic, partition and hour."""
+    return env.invalid_utf8(tables.messages(spark, root))
+
+
 def partition_skew(spark: SparkSession, root: str) -> DataFrame:
     """How unevenly each topic's records spread over its partitions."""
     return env.partition_skew(tables.messages(spark, root))

@@ -67,3 +67,23 @@ def test_archive_is_idempotent_across_runs(spark):
         "day", F.date_from_unix_date(F.floor(F.unix_micros("timestamp") / F.lit(86_400_000_000)).cast("int")))
     assert_same_rows(got, want.toPandas())
     assert os.path.isdir(f"{work}/data")
+
+
+def test_invalid_utf8_payloads(spark):
+    m = _distinct_messages()
+    m = m[m.value.notna()].copy()
+
+    def valid(v):
+        try:
+            bytes(v).decode("utf-8")
+            return True
+        except UnicodeDecodeError:
+            return False
+
+    m["ok"] = [valid(v) for v in m.value]
+    m["hour"] = pd.to_datetime(m.timestamp).dt.tz_convert("UTC").dt.tz_localize(None).dt.floor("h")
+    want = m.groupby(["topic", "partition", "hour"]).agg(messages=("ok", "size"),
+                                                        invalid=("ok", lambda s: int((~s).sum()))).reset_index()
+    want["rate"] = want.invalid / want.messages
+    assert_same_rows(lh.invalid_utf8_payloads(spark, ROOT), want)
+    assert want.invalid.sum() > 0
