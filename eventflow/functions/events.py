@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from eventflow.functions.lenient_json import read_event
 from eventflow.functions.text import is_blank, utf8_text
+from eventflow.session import ship_package
 from eventflow.sources.tables import spread_if_under_split
 
 TOMBSTONE = "tombstone"
@@ -75,6 +76,7 @@ def decode_events(envelopes: DataFrame, keep: list[str] | None = None) -> DataFr
     canonical, blank nor null.
     """
     keep = keep if keep is not None else ["topic", "partition", "offset", "timestamp"]
+    ship_package(envelopes.sparkSession)
     text = F.col("_text")
     shape = (F.when(text.isNull(), F.lit(TOMBSTONE))
              .when(text.rlike(CANONICAL_EVENT), F.lit(CANONICAL))

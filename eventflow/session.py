@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -37,6 +38,29 @@ def build_session(master: str | None = None, app_name: str = "eventflow",
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the application.
+
+    Column functions that run in Python workers (the lenient reader, word
+    folding, per-word state) are imported there by name. A zip of the package
+    is handed to ``addPyFile`` once per application, so executors need no
+    installation of their own. The zip is written on the Spark driver, which
+    serves it to the executors.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="eventflow-package-")
+    archive = shutil.make_archive(os.path.join(staging, "eventflow"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
