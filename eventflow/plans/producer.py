@@ -63,3 +63,23 @@ FROM launches a JOIN launches b ON a.checkpoint = b.checkpoint AND a.launch_id <
 WHERE a.app <> b.app
    OR ((b.stopped_at IS NULL OR a.started_at < b.stopped_at) AND (a.stopped_at IS NULL OR b.started_at < a.stopped_at))
 """
+
+VALIDATE_LAUNCH_ARGS_SQL = """
+WITH p AS (
+  SELECT launch_id, app, len(args) AS n,
+         CASE WHEN len(args) >= 1 THEN list_filter(list_transform(string_split(args[1], ','),
+              lambda x: trim(x, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))), lambda x: x <> '') END
+           AS brokers,
+         CASE WHEN len(args) >= 2 THEN list_filter(list_transform(string_split(args[2], ','),
+              lambda x: trim(x, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))), lambda x: x <> '') END
+           AS all_topics
+  FROM launches),
+q AS (
+  SELECT *, list_filter(all_topics, lambda x, i: list_position(all_topics, x) = i) AS topics,
+         CASE WHEN n < 2 THEN 'missing arguments' WHEN n > 2 THEN 'too many arguments'
+              WHEN len(brokers) = 0 THEN 'no brokers'
+              WHEN len(list_filter(all_topics, lambda x, i: list_position(all_topics, x) = i)) = 0 THEN 'no topics'
+         END AS error
+  FROM p)
+SELECT launch_id, app, brokers, topics, error IS NULL AS valid, error FROM q
+"""

@@ -19,6 +19,7 @@ def test_run_check_and_conflicts_match_sql(spark, scale):
     con = duck(root)
     assert_same_rows(pp.producer_run_check(spark, root), con.sql(pp.PRODUCER_RUN_CHECK_SQL).df())
     assert_same_rows(pp.checkpoint_conflicts(spark, root), con.sql(pp.CHECKPOINT_CONFLICTS_SQL).df())
+    assert_same_rows(pp.validate_launch_args(spark, root), con.sql(pp.VALIDATE_LAUNCH_ARGS_SQL).df())
 
 
 def _names(text):
