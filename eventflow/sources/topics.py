@@ -8,7 +8,6 @@ and deployments without a broker.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from eventflow.operators.envelopes import parse_topic_list

@@ -11,11 +11,10 @@ checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.functions.time import utc_date
-from eventflow.schemas import ENVELOPE_COLUMNS, RECORD_KEY
+from eventflow.schemas import ENVELOPE_COLUMNS
 
 ARCHIVE_SCHEMA = ("key binary, value binary, partition int, offset bigint, timestamp timestamp, "
                   "timestampType int, topic string, day date")

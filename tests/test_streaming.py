@@ -5,14 +5,12 @@ import time
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from eventflow.plans import ingest as pi
 from eventflow.plans import words as pw
 from eventflow.schemas import EVENT, WORD_TOTAL
 from eventflow.sources.keyed_table import KeyedTable
-from eventflow.sources.topics import read_envelope_stream
 from eventflow.streaming.ingest import start_ingest
 from eventflow.streaming.word_count import start_word_count
 from tests import model
