@@ -25,7 +25,12 @@ from eventflow.streaming.ingest import reduce_winners
 
 
 def applied_events(spark: SparkSession, root: str) -> DataFrame:
-    """Good event records with ``batch_rank``: the committed batch, pending last."""
+    """Good event records with ``batch_rank``: the committed batch, pending last.
+
+    The decoded records are checkpointed before the two-pass batch assignment,
+    and the ranked records after it: every caller reads them more than once
+    (the keyed-table upsert samples its input to range-partition batches).
+    """
     committed = tables.committed_offsets(spark, root)
     good = materialize(ev.good_events(tables.messages(spark, root)))
     assigned = offsets.assign_batches(good, committed, {INGEST_QUERY: "events"})
@@ -92,7 +97,7 @@ def replay_event_table_by_batch(spark: SparkSession, root: str) -> DataFrame:
     """After each batch: table size and ids inserted, updated or left unchanged."""
     committed = offsets.committed_ranges(tables.committed_offsets(spark, root)).filter(
         F.col("query_name") == INGEST_QUERY)
-    winners = reduce_winners(applied_events(spark, root), ["batch_rank"])
+    winners = materialize(reduce_winners(applied_events(spark, root), ["batch_rank"]))
     w = Window.partitionBy("id").orderBy("batch_rank")
     staged = (winners.withColumn("_prev", F.lag("name").over(w))
               .withColumn("_first", F.row_number().over(w) == 1))
