@@ -1,7 +1,7 @@
 """Command-line entry points for the three long-running jobs.
 
     python -m eventflow ingest BROKERS TOPICS --table T --checkpoint C --quarantine Q [--run N]
-    python -m eventflow count-words BROKERS TOPICS --table T --checkpoint C [--run N]
+    python -m eventflow count-words BROKERS TOPICS --table T --checkpoint C [--quarantine Q] [--run N]
     python -m eventflow produce --runs RUNS_PARQUET (--brokers B | --folder F)
 
 BROKERS and TOPICS are comma-separated lists; names are trimmed, empty names
@@ -57,8 +57,8 @@ def main(argv: list[str] | None = None) -> int:
         job.add_argument("--run", type=int, default=0)
         job.add_argument("--folder")
         job.add_argument("--once", action="store_true")
-        if name == "ingest":
-            job.add_argument("--quarantine", required=True)
+        job.add_argument("--quarantine", required=(name == "ingest"),
+                         help="folder for rejected records" + ("" if name == "ingest" else " (optional)"))
     produce = jobs.add_parser("produce")
     produce.add_argument("--runs", required=True)
     target = produce.add_mutually_exclusive_group(required=True)
@@ -98,8 +98,13 @@ def main(argv: list[str] | None = None) -> int:
 
         query = start_ingest(stream, table, opts.checkpoint, opts.quarantine, topics, opts.run, trigger=trigger)
     else:
+        from eventflow.streaming.quarantine import start_quarantine
         from eventflow.streaming.word_count import start_word_count
 
         query = start_word_count(stream, table, opts.checkpoint, topics, opts.run, trigger=trigger)
+        if opts.quarantine:
+            side = start_quarantine(_source(spark, brokers, topics, opts.folder), opts.quarantine,
+                                    f"{opts.checkpoint.rstrip('/')}-quarantine", topics, trigger)
+            side.awaitTermination()
     query.awaitTermination()
     return 0

@@ -43,3 +43,23 @@ def test_ingest_command_over_a_folder(spark):
     want = tables.event_store(spark, root).join(applied, "id", "full")
     want = want.select("id", F.when(F.col("_w"), F.col("_n")).otherwise(F.col("name")).alias("name"))
     assert_same_rows(got, want.toPandas())
+
+
+def test_count_words_command_with_quarantine(spark):
+    from eventflow.plans import words as pw
+    from eventflow.schemas import WORD_TOTAL
+
+    root = data_dir("odd")
+    work = tempfile.mkdtemp(prefix="cli-words-", dir="/tmp")
+    folder = os.path.join(work, "in")
+    os.makedirs(folder)
+    os.link(f"{root}/messages.parquet", os.path.join(folder, "messages.parquet"))
+    table = f"{work}/table"
+    KeyedTable.create(spark, table, "word", WORD_TOTAL, base=f"{root}/word_totals.parquet")
+    code = main(["count-words", "unused:9092", "texts", "--table", table, "--checkpoint", f"{work}/chk",
+                 "--quarantine", f"{work}/q", "--folder", folder, "--once"])
+    assert code == 0
+    got = KeyedTable.open(spark, table).read().select("word", F.coalesce("amount", F.lit(0)).cast("long").alias("amount"))
+    assert_same_rows(got, pw.count_words(spark, root).toPandas())
+    reasons = {r.reason for r in spark.read.parquet(f"{work}/q").select("reason").distinct().collect()}
+    assert reasons and reasons <= {"tombstone", "blank", "unparseable", "nested_value", "null_name"}
