@@ -93,6 +93,16 @@ def batch_sizes(envelopes: DataFrame, committed: DataFrame, chunk_width: int = D
                       "committed_at")
 
 
+def commit_latency(sizes: DataFrame) -> DataFrame:
+    """Per committed batch with records: seconds from its newest and oldest
+    record to its commit, from the output of :func:`batch_sizes`."""
+    committed = F.unix_micros("committed_at")
+    return (sizes.filter(F.col("messages") > 0)
+            .select("query_name", "batch_id", "messages", "max_ts", "committed_at",
+                    ((committed - F.unix_micros("max_ts")) / F.lit(1e6)).alias("latency_seconds"),
+                    ((committed - F.unix_micros("min_ts")) / F.lit(1e6)).alias("max_wait_seconds")))
+
+
 def _assign_all_queries(records: DataFrame, ranges: DataFrame, queries: DataFrame, chunk_width: int) -> DataFrame:
     """Like :func:`assign_batches`, for every (query, topic) pair in the log."""
     rows = records.join(queries, "topic")

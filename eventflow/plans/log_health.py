@@ -228,3 +228,17 @@ def archive_messages(spark: SparkSession, root: str) -> DataFrame:
         query = start_archive(stream, f"{base}/data", f"{base}/checkpoint", {"availableNow": True})
         query.awaitTermination(3600)
     return read_archive(spark, f"{base}/data")
+
+
+def commit_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per committed micro-batch: seconds from its newest (and oldest) record to the commit."""
+    return offsets.commit_latency(batch_sizes(spark, root))
+
+
+COMMIT_LATENCY_SQL = f"""
+WITH s AS ({BATCH_SIZES_SQL})
+SELECT query_name, batch_id, messages, max_ts, committed_at,
+       (epoch_us(committed_at) - epoch_us(max_ts)) / 1e6 AS latency_seconds,
+       (epoch_us(committed_at) - epoch_us(min_ts)) / 1e6 AS max_wait_seconds
+FROM s WHERE messages > 0
+"""

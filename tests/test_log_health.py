@@ -16,6 +16,7 @@ CASES = [
     (lh.message_batches, lh.MESSAGE_BATCHES_SQL),
     (lh.consumer_lag, lh.CONSUMER_LAG_SQL),
     (lh.batch_sizes, lh.BATCH_SIZES_SQL),
+    (lh.commit_latency, lh.COMMIT_LATENCY_SQL),
 ]
 
 
