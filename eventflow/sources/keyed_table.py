@@ -61,7 +61,8 @@ class KeyedTable:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
         """Open the current generation of the table at ``path``."""
-        manifests = spark.read.json(f"{path.rstrip('/')}/_manifest")
+        manifests = spark.read.schema("base string, key string, schema string, created_ms long, gen long").json(
+            f"{path.rstrip('/')}/_manifest")
         row = manifests.orderBy(F.col("gen").desc()).select("gen", "base", "key", "schema").first()
         if row is None:
             raise FileNotFoundError(f"no keyed table at {path}")
