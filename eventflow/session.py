@@ -80,19 +80,16 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
-    """Write ``df`` once as Parquet under the shared folder and read it from there.
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder and continue from there.
 
     Used where a plan consumes the same decoded records more than once: the
     work upstream (decoding, batch assignment) then runs once instead of once
     per consumer, and the lineage is cut, so a lost executor costs a re-read,
-    not a recomputation. Parquet keeps column pruning and gives the planner
-    real sizes for its join choices.
+    not a recomputation. Spark removes the files once no plan refers to them.
     """
-    spark = df.sparkSession
-    path = f"{new_work_dir(spark, purpose)}/data"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
