@@ -46,9 +46,11 @@ def word_count_defect(decoded: DataFrame, strict_ids: bool = False) -> Column:
     return reason.when(F.col("name").isNull(), F.lit(NULL_NAME))
 
 
-def judged_records(envelopes: DataFrame, topics: list[str], keep: list[str] | None = None) -> DataFrame:
+def judged_records(envelopes: DataFrame, topics: list[str], keep: list[str] | None = None,
+                   rules: str | None = None) -> DataFrame:
     """Distinct records of ``topics`` decoded, with ``reason`` set by the rules of
-    the job that reads each topic (texts: word count; others: ingest).
+    the job that reads them: ``rules="ingest"`` or ``"words"`` for one job's
+    subscription, or by topic when None (texts: word count; others: ingest).
 
     Records are decoded in the scan stage and de-duplicated afterwards, so the
     shuffle carries decoded fields rather than raw payloads. Copies of a record
@@ -58,7 +60,12 @@ def judged_records(envelopes: DataFrame, topics: list[str], keep: list[str] | No
     """
     keep = list(dict.fromkeys([*RECORD_KEY, *(keep or ["timestamp"])]))
     decoded = decode_events(envelopes.filter(F.col("topic").isin(topics)), keep)
-    reason = F.when(F.col("topic") == "texts", word_count_defect(decoded)).otherwise(ingest_defect(decoded))
+    if rules == "ingest":
+        reason = ingest_defect(decoded)
+    elif rules == "words":
+        reason = word_count_defect(decoded)
+    else:
+        reason = F.when(F.col("topic") == "texts", word_count_defect(decoded)).otherwise(ingest_defect(decoded))
     return decoded.withColumn("reason", reason).select(
         *keep, "id", "name", "good", "defect", "reason").distinct()
 

@@ -35,7 +35,7 @@ def apply_batch(batch: DataFrame, table: KeyedTable, run: int, batch_id: int, qu
     ``on_error="fail"`` raises on the first rejected record instead of
     quarantining it.
     """
-    judged = ev.judged_records(batch, topics, ["topic", "partition", "offset", "timestamp", "value"])
+    judged = ev.judged_records(batch, topics, ["topic", "partition", "offset", "timestamp", "value"], rules="ingest")
     judged = judged.persist()
     try:
         rejected = ev.quarantine(judged)

@@ -11,13 +11,16 @@ from eventflow.operators.envelopes import parse_topic_list
 
 
 def start_quarantine(envelopes: DataFrame, path: str, checkpoint: str, topics: str | list[str],
-                     trigger: dict | None = None) -> StreamingQuery:
-    """Append the records the consuming jobs reject (texts: word-count rules,
-    other topics: ingest rules) to ``path``, partitioned by topic."""
+                     trigger: dict | None = None, rules: str | None = None) -> StreamingQuery:
+    """Append the records a consuming job rejects to ``path``, partitioned by topic.
+
+    ``rules`` names that job (``"ingest"`` or ``"words"``); when None each topic
+    is judged by the job that usually reads it (texts: word count, others: ingest).
+    """
     wanted = parse_topic_list(topics)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        judged = ev.judged_records(batch, wanted, ["topic", "partition", "offset", "timestamp", "value"])
+        judged = ev.judged_records(batch, wanted, ["topic", "partition", "offset", "timestamp", "value"], rules)
         (ev.quarantine(judged).withColumn("batch", F.lit(batch_id))
          .write.mode("append").partitionBy("topic").parquet(path))
 

@@ -89,3 +89,16 @@ def test_totals_do_not_wrap(spark):
     seed = spark.createDataFrame([("w", 2147483647)], WORD_TOTAL)
     counts = spark.createDataFrame([("w", 1)], "word string, amount long")
     assert wd.seeded_totals(counts, seed).first().amount == 2147483648
+
+
+def test_ingest_applies_its_rules_to_every_subscribed_topic(spark):
+    work = tempfile.mkdtemp(prefix="ingest-topics-", dir="/tmp")
+    table = KeyedTable.create(spark, f"{work}/table", "id", EVENT)
+    base = dt.datetime(2026, 3, 2)
+    # Made-up payloads: a text event without a name is still a valid event for the ingest job.
+    data = [(None, b'{"id":"e1","name":"one"}', "events", 0, 1, base, 0),
+            (None, b'{"id":7}', "texts", 0, 1, base, 0),
+            (None, b'{"name":"no id"}', "texts", 0, 2, base, 0)]
+    apply_batch(spark.createDataFrame(data, ENVELOPE), table, 0, 0, f"{work}/q", ["events", "texts"])
+    assert {r.id: r.name for r in table.read().collect()} == {"e1": "one", "7": None}
+    assert [r.reason for r in spark.read.parquet(f"{work}/q").collect()] == ["missing_id"]
