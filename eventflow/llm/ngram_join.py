@@ -22,34 +22,44 @@ from eventflow.llm.ranking import with_rank
 from eventflow.llm.textscan import Texts, chunks, mix64, powers, scan_texts
 from eventflow.session import materialize, ship_package
 
-#: Cells of the table that estimates in how many texts an n-gram occurs.
-CELLS = 1 << 18
+#: Cells of the tables that estimate how frequent an n-gram or a word is.
+GRAM_CELLS, WORD_CELLS = 1 << 20, 1 << 17
+#: An n-gram that more texts have among their rarest joins them in one candidate group, without a look at each pair.
+FEW = 32
+#: Up to so many candidate texts, their keys are broadcast; beyond, the join shuffles.
+MAX_BROADCAST = 1_000_000
 #: Texts in a block of the matrix.
 BLOCK = 1024
 
 
-def text_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and hash of each distinct n-gram, sorted by both.
+def text_sets(texts: Texts, width: int, word_levels: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, hash and summed word level of each distinct n-gram, sorted by text and hash.
 
     A text of fewer words has its whole sequence as its one n-gram.
     """
     words = texts.word_hashes(fold_case=True)
     at, grams = texts.windows(words, width)
-    docs = [texts.doc[at]]
-    found = [grams]
+    level = np.zeros(len(words), dtype=np.int64) if word_levels is None else word_levels[cell_of(words, WORD_CELLS)]
+    docs, found, levels = [texts.doc[at]], [grams], [sum(level[at + k] for k in range(width))]
     for n in range(1, width):
         short = np.flatnonzero(texts.n_words == n)
-        total = np.full(len(short), n, dtype=np.uint64)
+        total, low = np.full(len(short), n, dtype=np.uint64), np.zeros(len(short), dtype=np.int64)
         for k in range(n):
             total += words[texts.first[short] + k] * powers(width)[k]
+            low += level[texts.first[short] + k]
         docs.append(short)
         found.append(mix64(total))
-    doc, gram = np.concatenate(docs), np.concatenate(found)
+        levels.append(low)
+    doc, gram, level = np.concatenate(docs), np.concatenate(found), np.concatenate(levels)
     order = np.lexsort((gram, doc))
-    doc, gram = doc[order], gram[order]
+    doc, gram, level = doc[order], gram[order], level[order]
     new = np.ones(len(doc), dtype=bool)
     new[1:] = (doc[1:] != doc[:-1]) | (gram[1:] != gram[:-1])
-    return doc[new], gram[new]
+    return doc[new], gram[new], level[new]
+
+
+def cell_of(hashes: np.ndarray, cells: int) -> np.ndarray:
+    return (hashes % np.uint64(cells)).astype(np.int64)
 
 
 def lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
@@ -57,40 +67,58 @@ def lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.view(np.int64)))
 
 
-def gram_frequencies(df: DataFrame, text: str, width: int) -> np.ndarray:
-    """For each cell of n-gram hashes, in how many texts its n-grams occur together."""
+def cell_counts(df: DataFrame, text: str, width: int) -> np.ndarray:
+    """Occurrences of words, and texts with n-grams, by the cell of their hashes, over all texts; those of words come first."""
     ship_package(df.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(CELLS, dtype=np.int64)
+        words, grams = np.zeros(WORD_CELLS, dtype=np.int64), np.zeros(GRAM_CELLS, dtype=np.int64)
         for batch in batches:
             for _, _, texts in chunks(batch.column(0)):
-                cells += np.bincount((text_sets(texts, width)[1] % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
-        yield pa.RecordBatch.from_arrays([pa.array([cells.tobytes()])], names=["cells"])
+                np.add.at(words, cell_of(texts.word_hashes(fold_case=True), WORD_CELLS), 1)
+                np.add.at(grams, cell_of(text_sets(texts, width)[1], GRAM_CELLS), 1)
+        yield pa.RecordBatch.from_arrays([pa.array([words.tobytes() + grams.tobytes()])], names=["cells"])
 
     counted = df.select(text).mapInArrow(count, "cells binary").rdd.map(lambda r: np.frombuffer(r.cells, dtype=np.int64))
-    return counted.treeReduce(np.add) if counted.getNumPartitions() else np.zeros(CELLS, dtype=np.int64)
+    return counted.treeReduce(np.add) if counted.getNumPartitions() else np.zeros(WORD_CELLS + GRAM_CELLS, dtype=np.int64)
+
+
+def rarity_levels(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """Levels to order n-grams by, in quarters of a power of two: of words, of n-grams, and what to add for words.
+
+    A word's level is the log of its share. The sum over an n-gram, plus the
+    log of all words, says how often chance brings its words together. An
+    n-gram's own level is the log of what its cell holds beyond an even spread,
+    so passages that many texts share count as frequent whatever their words.
+    """
+    words, grams = counts[:WORD_CELLS], counts[WORD_CELLS:]
+    total, even = max(int(words.sum()), 1), grams.mean()
+    words = np.round(4 * np.log2(np.maximum(words, 1) / total)).astype(np.int64)
+    beyond = grams - even - 3 * np.sqrt(even)
+    grams = np.where(beyond > 1, np.round(4 * np.log2(np.maximum(beyond, 1))), -1000).astype(np.int64)
+    return words, grams, round(4 * np.log2(total))
 
 
-def describe_sets(df: DataFrame, text: str, into: str, width: int, percent: int, frequencies: np.ndarray, keep: list[str]) -> DataFrame:
+def describe_sets(df: DataFrame, text: str, into: str, width: int, percent: int, counts: np.ndarray, keep: list[str]) -> DataFrame:
     """Adds the size of each text's set, its hash and its rarest n-grams.
 
     Two sets of which ``percent`` of the union is shared have a rare n-gram in
     common: of n n-grams, all but ``percent`` of n and one more, in an order
     that is the same for all texts. Here frequent n-grams come last.
     """
-    level = np.minimum(2 * np.log2(1 + frequencies), 127).astype(np.uint64) << np.uint64(57)
-    shared = df.sparkSession.sparkContext.broadcast(level)
+    shared = df.sparkSession.sparkContext.broadcast(rarity_levels(counts))
 
     def scan(texts: Texts) -> list[pa.Array]:
-        doc, gram = text_sets(texts, width)
+        words, grams, total = shared.value
+        doc, gram, level = text_sets(texts, width, words)
         sizes = texts.per_text(doc)
         sums = np.zeros(texts.size, dtype=np.uint64)
         starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
         some = sizes > 0
         if len(doc):
             sums[some] = mix64(np.add.reduceat(mix64(gram), starts[some]))
-        ranked = shared.value[gram % np.uint64(CELLS)] | (gram >> np.uint64(7))
+        level = np.clip(np.maximum(level + total, grams[cell_of(gram, GRAM_CELLS)]) // 2 + 64, 0, 127).astype(np.uint64)
+        ranked = level << np.uint64(56) | gram >> np.uint64(8)  # never negative as a long
         ranked = ranked[np.lexsort((ranked, doc))]
         rare = np.where(some, sizes - (percent * sizes + 99) // 100 + 1, 0)
         place = np.arange(len(doc)) - np.repeat(starts, sizes)
@@ -134,20 +162,18 @@ def similar_texts(df: DataFrame, key: str, text: str, width: int, percent: int)
     with nothing; rows with a null key have a null component and link nothing.
 
     Texts with equal sets count as one. The others meet in candidate groups,
-    the components of texts that share a rare n-gram; groups above ``BLOCK``
+    the components of texts that share enough rare n-grams; groups above ``BLOCK``
     texts are cut into blocks by size, and each pair of blocks whose sizes are
     near enough is one product. No pair leaves its block unless it joins groups.
     """
     spark = df.sparkSession
     slim = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    described = describe_sets(slim, "text", "set", width, percent, gram_frequencies(slim, "text", width), ["key"])
+    described = describe_sets(slim, "text", "set", width, percent, cell_counts(slim, "text", width), ["key"])
     rows = materialize(described.select("key", "set.*"))
     worded = rows.where("size > 0 and key is not null")
     classes = materialize(worded.groupBy("hash", "size").agg(F.min(F.struct("key", "rare")).alias("of"))
                           .select("hash", F.col("of.key").alias("key"), "size", F.col("of.rare").alias("rare")))
-    postings = classes.select("hash", F.explode("rare").alias("gram"))
-    shared = postings.groupBy("gram").agg(F.min("hash").alias("a"), F.max("hash").alias("last")).where("a < last")
-    meeting = postings.join(shared, "gram").select("a", F.col("hash").alias("b")).distinct()
+    meeting = candidate_pairs(classes, percent)
     groups = connected_components(meeting).select(F.col("node").alias("hash"), F.col("component").alias("group"))
     links = candidate_links(slim, materialize(groups.join(classes.select("hash", "key", "size"), "hash")), width, percent)
     joined = connected_components(links).select(F.col("node").alias("hash"), "component")
@@ -158,11 +184,32 @@ def similar_texts(df: DataFrame, key: str, text: str, width: int, percent: int)
         F.col("key").alias(key), "size", F.col("hash").alias("set_hash"), F.coalesce("least", "key").alias("component"))
 
 
+def candidate_pairs(classes: DataFrame, percent: int) -> DataFrame:
+    """Edges (a, b) between set hashes whose components hold every pair that can link.
+
+    Where few texts share a rare n-gram, their pairs are counted, and a pair
+    stays only if the shared rare n-grams plus all that may follow them reach
+    the overlap that the two sizes ask for. Where many do, all are tied to one.
+    """
+    postings = classes.select("hash", "size", F.element_at("rare", -1).alias("last"), F.explode("rare").alias("gram")).repartition("gram")
+    shared = postings.groupBy("gram").agg(F.min("hash").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    met = materialize(postings.join(shared, "gram"))
+    many = met.where((F.col("n") > FEW) & (F.col("hash") != F.col("first"))).select(F.col("first").alias("a"), F.col("hash").alias("b"))
+    few = met.where(F.col("n") <= FEW)
+    left, right = (few.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in ("hash", "size", "last"))) for side in "ab")
+    rest = F.expr(f"({percent} * if(last_a <= last_b, size_a, size_b) + 99) div 100 - 1")
+    pairs = left.join(right, "gram").where(f"hash_a < hash_b and 100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)") \
+        .groupBy("hash_a", "hash_b", "size_a", "size_b", "last_a", "last_b").agg(F.count(F.lit(1)).alias("shared")) \
+        .where((F.col("shared") + rest) * (100 + percent) >= percent * (F.col("size_a") + F.col("size_b")))
+    return many.unionByName(pairs.select(F.col("hash_a").alias("a"), F.col("hash_b").alias("b"))).distinct()
+
+
 def candidate_links(df: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (a, b) between set hashes, from the block products of the candidate ``groups`` (hash, group, key, size)."""
     sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("members"))
     small = sizes.where(F.col("members") <= BLOCK)
-    bins = max(1, -(-(small.agg(F.sum("members")).first()[0] or 0) // BLOCK))
+    total, in_small = sizes.agg(F.sum("members"), F.sum(F.when(F.col("members") <= BLOCK, F.col("members")))).first()
+    bins = max(1, -(-(in_small or 0) // BLOCK))
     packed = groups.join(small, "group").select("hash", "key", F.pmod(F.xxhash64("group"), F.lit(bins)).alias("group"),
                                                 F.lit(-1).alias("i"), F.lit(-1).alias("j"))
     large = sizes.where(F.col("members") > BLOCK)
@@ -170,10 +217,11 @@ def candidate_links(df: DataFrame, groups: DataFrame, width: int, percent: int)
     placed = packed.unionByName(cut)
 
     def sets(texts: Texts) -> list[pa.Array]:
-        doc, gram = text_sets(texts, width)
+        doc, gram, _ = text_sets(texts, width)
         return [lists(gram, texts.per_text(doc))]
 
     members = groups.select("key").distinct()
+    members = F.broadcast(members) if (total or 0) <= MAX_BROADCAST else members
     own = scan_texts(df.join(members, "key"), "text", "set", StructType([StructField("grams", ArrayType(LongType()))]), sets, ["key"])
 
     def product(block: pd.DataFrame) -> pd.DataFrame:

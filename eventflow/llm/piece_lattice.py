@@ -25,7 +25,7 @@ from eventflow.session import ship_package
 
 SPACE, MARK = 0x20, 0x2581  # pieces write a space as the mark
 OWN_MARK = 0x110000  # the mark as a character of the text, which only bytes can spell
-CHUNK_CHARS = 1 << 19
+CHUNK_CHARS = 1 << 17
 CELLS = 1 << 18
 _CHAR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -86,15 +86,23 @@ class PieceModel:
         return some[hit], ids[at[hit]]
 
     @cached_property
-    def spelled(self) -> list[bytes]:
-        """What each id stands for in a text."""
+    def spelled(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What the ids stand for in a text, as bytes one after another, and start and length of each."""
         out = [(s or "").replace("▁", " ").encode() for s in self.pieces]
         for b, i in enumerate(self.byte_ids):
             out[i] = bytes([b])
-        return out
+        lengths = np.array([len(b) for b in out])
+        return np.frombuffer(b"".join(out), dtype=np.uint8), np.cumsum(lengths) - lengths, lengths
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.spelled.__getitem__, ids))[1:]
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all texts and where each starts; text i has the pieces ``ids[bounds[i]:bounds[i + 1]]``."""
+        spelled, starts, lengths = self.spelled
+        start, length = starts[ids], lengths[ids]
+        first = bounds[:-1][np.diff(bounds) > 0]  # its space stands for the start of the text
+        start[first] += 1
+        length[first] -= 1
+        ends = np.concatenate([[0], np.cumsum(length)])
+        return spelled[np.arange(ends[-1]) + np.repeat(start - ends[:-1], length)], ends[bounds]
 
 
 def cells(hashes: np.ndarray) -> np.ndarray:
@@ -263,6 +271,15 @@ def decode_pieces(pieces: Column, model: PieceModel, df: DataFrame) -> Column:
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array([None if x is None else shared.value.decode(x) for x in ids.to_pylist()], pa.binary())
+        out, low = [pa.array([], pa.binary())], 0
+        bounds = ids.offsets.to_numpy().astype(np.int64)
+        while low < len(ids):
+            high = max(low + 1, int(np.searchsorted(bounds, bounds[low] + CHUNK_CHARS, side="right")) - 1)
+            part = ids.values[bounds[low]:bounds[high]].to_numpy(zero_copy_only=False)
+            data, starts = shared.value.decode(part, bounds[low:high + 1] - bounds[low])
+            known = pa.array(ids[low:high].is_valid().to_numpy(zero_copy_only=False))
+            out.append(pa.Array.from_buffers(pa.binary(), high - low, [known.buffers()[1], pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data)]))
+            low = high
+        return pa.concat_arrays(out)
 
     return decode(pieces).cast("string")
