@@ -62,10 +62,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'archive')}/warc"
     write_archive(read_table(spark, folder, "pages"), "page_id", "url", "html", "2026-03-02T00:00:00Z", path)
     captures = resolve_revisits(assemble_captures(read_archive(spark, path)))
-    return captures.select(
-        F.col("key").cast("long").alias("page_id"), F.coalesce("stored.bytes", "response.payload_bytes").alias("payload_bytes"),
-        F.when(F.col("kind") == "revisit", F.col("digest")).otherwise(F.col("response.payload_digest")).alias("payload_digest"),
-        F.col("kind").alias("record_type"), F.col("stored.key").alias("refers_to"))
+    return captures.select(F.expr("try_cast(key as long)").alias("page_id"), "payload_bytes", "payload_digest",
+                           F.col("kind").alias("record_type"), "refers_to")
 
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:

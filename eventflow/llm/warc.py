@@ -112,20 +112,36 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     lacks one has a null there. Of several records of a kind for one capture,
     each gives a row.
     """
-    kind, header = F.col("headers")["WARC-Type"], lambda name: F.col("headers")[name]
-    whole = F.struct("headers", "payload", "payload_bytes", "payload_digest")
-    response = records.where(kind.isin("response", "revisit")).select(header("WARC-Record-ID").alias("capture_id"), whole.alias("response"))
-    part = lambda name: records.where(kind == name).select(header("WARC-Concurrent-To").alias("capture_id"), whole.alias(name))
-    return response.join(part("request"), "capture_id", "left").join(part("metadata"), "capture_id", "left")
+    kind = F.col("headers")["WARC-Type"]
+    fields = ["headers", "payload", "payload_bytes", "payload_digest"]
+
+    def part(name: str, kinds: list[str], capture: str) -> DataFrame:
+        return records.where(kind.isin(kinds)).select(F.col("headers")[capture].alias("capture_id"),
+                                                      *(F.col(f).alias(f"{name}_{f}") for f in fields))
+
+    joined = part("response", ["response", "revisit"], "WARC-Record-ID") \
+        .join(part("request", ["request"], "WARC-Concurrent-To"), "capture_id", "left") \
+        .join(part("metadata", ["metadata"], "WARC-Concurrent-To"), "capture_id", "left")
+    nested = lambda name: F.struct(*(F.col(f"{name}_{f}").alias(f) for f in fields))
+    where_found = lambda name: F.when(F.col(f"{name}_headers").isNotNull(), nested(name)).alias(name)
+    # Nested only now, so that fields which nobody reads are not shuffled.
+    return joined.select("capture_id", nested("response").alias("response"), where_found("request"), where_found("metadata"))
 
 
 def resolve_revisits(captures: DataFrame) -> DataFrame:
-    """Adds ``stored``: for a revisit, key and size of the response that holds its payload, found by digest; else null."""
-    kind = F.col("response.headers")["WARC-Type"]
-    digest = F.expr("substring(response.headers['WARC-Payload-Digest'], 6)")
-    keyed = captures.withColumn("key", F.regexp_extract(F.col("metadata.payload").cast("string"), r"^key: (.*?)\r\n", 1)) \
-        .withColumn("kind", kind).withColumn("digest", digest)
-    stored = keyed.where("kind = 'response'").select(F.col("response.payload_digest").alias("digest"), F.col("key").cast("long").alias("key"),
-                                                     F.col("response.payload_bytes").alias("bytes")) \
-        .groupBy("digest").agg(F.max(F.struct("key", "bytes")).alias("stored"))
-    return keyed.join(stored, "digest", "left").withColumn("stored", F.when(F.col("kind") == "revisit", F.col("stored")))
+    """Where each capture's payload is stored: key, kind, payload_bytes, payload_digest and refers_to.
+
+    A revisit takes its size from the response with the same digest, whose key
+    it refers to; without one in the archives both are null.
+    """
+    said = lambda name: F.col("response.headers")[name]
+    keyed = captures.select(
+        F.regexp_extract(F.col("metadata.payload").cast("string"), r"^key: (.*?)\r\n", 1).alias("key"), said("WARC-Type").alias("kind"),
+        F.expr("substring(response.headers['WARC-Payload-Digest'], 6)").alias("said_digest"), "response.payload_bytes", "response.payload_digest")
+    stored = keyed.where("kind = 'response'").groupBy(F.col("payload_digest").alias("said_digest")) \
+        .agg(F.max(F.struct(F.expr("try_cast(key as long)").alias("key"), F.col("payload_bytes").alias("bytes"))).alias("stored"))
+    revisit = F.col("kind") == "revisit"
+    return keyed.join(stored, "said_digest", "left").select(
+        "key", "kind", F.when(revisit, F.col("stored.bytes")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+        F.when(revisit, F.col("said_digest")).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        F.when(revisit, F.col("stored.key")).alias("refers_to"))
