@@ -105,6 +105,9 @@ def main(argv: list[str] | None = None) -> int:
         if opts.quarantine:
             side = start_quarantine(_source(spark, brokers, topics, opts.folder), opts.quarantine,
                                     f"{opts.checkpoint.rstrip('/')}-quarantine", topics, trigger, rules="words")
+            while query.isActive and side.isActive:  # raises as soon as one of them fails
+                spark.streams.awaitAnyTermination()
+                spark.streams.resetTerminated()
             side.awaitTermination()
     query.awaitTermination()
     return 0

@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 from eventflow.functions.lenient_json import read_event
 from eventflow.functions.text import is_blank, utf8_text
 from eventflow.session import ship_package
-from eventflow.sources.tables import spread_if_under_split
 
 TOMBSTONE = "tombstone"
 BLANK = "blank"
@@ -81,7 +80,7 @@ def decode_events(envelopes: DataFrame, keep: list[str] | None = None) -> DataFr
     shape = (F.when(text.isNull(), F.lit(TOMBSTONE))
              .when(text.rlike(CANONICAL_EVENT), F.lit(CANONICAL))
              .when(is_blank(text), F.lit(BLANK)))
-    pruned = spread_if_under_split(envelopes.select(*dict.fromkeys([*keep, "value"])))
+    pruned = envelopes.select(*dict.fromkeys([*keep, "value"]))
     staged = pruned.select(*keep, utf8_text("value").alias("_text")).select(*keep, "_text", shape.alias("_shape"))
     canonical = F.col("_shape") == CANONICAL
     parsed = staged.select(
@@ -98,16 +97,23 @@ def decode_events(envelopes: DataFrame, keep: list[str] | None = None) -> DataFr
     return decoded.select(*keep, *fields, "defect", good.alias("good"))
 
 
-INT32_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+# A number: digits before the point, digits after it up to the last that is not 0, exponent.
+NUMBER_TEXT = r"^-?([0-9]+)(?:\.([0-9]*?)0*)?(?:[eE]([+-]?[0-9]+))?\z"
 
 
 def strict_int_id(id_text: Column) -> tuple[Column, Column]:
-    """(id as int, id ok) for a decoded id: null, or a whole number in 32-bit range."""
-    as_dec = F.when(id_text.rlike(INT32_TEXT), id_text).try_cast("decimal(38,18)")
-    whole = as_dec.isNotNull() & (as_dec == F.floor(as_dec))
-    in_range = (as_dec >= F.lit(-2147483648)) & (as_dec <= F.lit(2147483647))
-    ok = id_text.isNull() | (whole & in_range)
-    return F.when(id_text.isNotNull() & ok, as_dec.cast("int")), ok
+    """(id as int, id ok) for a decoded id: null, or a whole number in 32-bit range.
+
+    Whether a number is whole is read off its digits, so no rounding makes it so.
+    """
+    before, after, exponent = (F.regexp_extract(id_text, NUMBER_TEXT, k) for k in (1, 2, 3))
+    shift = F.when(exponent == "", F.lit(0)).otherwise(exponent.try_cast("int"))
+    trailing = F.length(before) - F.length(F.rtrim(before, F.lit("0")))
+    whole = (F.when((after == "") & (trailing == F.length(before)), F.lit(True))
+             .when(after == "", shift >= -trailing).otherwise(shift >= F.length(after)))
+    number = F.when(id_text.rlike(NUMBER_TEXT) & F.coalesce(whole, F.lit(False)), id_text).try_cast("double")
+    in_range = F.coalesce((number >= F.lit(-2147483648.0)) & (number <= F.lit(2147483647.0)), F.lit(False))
+    return F.when(in_range, number).try_cast("int"), id_text.isNull() | in_range
 
 
 def encode_event(event_id: Column, name: Column) -> Column:

@@ -31,12 +31,11 @@ UNPARSEABLE = "unparseable"
 NESTED_VALUE = "nested_value"
 
 _JSON_WS = " \t\n\r"
-_MAX_DEPTH = 512
 _ESCAPES = {'"': '"', "\\": "\\", "/": "/", "b": "\b", "f": "\f", "n": "\n",
             "r": "\r", "t": "\t", "'": "'"}
 _STOP = {'"': re.compile(r'["\\]'), "'": re.compile(r"['\\]")}
 # Characters that end an unquoted name or scalar.
-_BARE = re.compile(r"""(?:[^ \t\n\r,:{}\[\]"'/]|/(?![/*]))+""")
+_BARE = re.compile(r"""(?:[^ \t\n\r,:{}\[\]"'/#]|/(?![/*]))+""")
 _HEX4 = re.compile(r"[0-9a-fA-F]{4}")
 
 
@@ -112,72 +111,78 @@ def _bare(s: str, i: int) -> tuple[str, int]:
     return m.group(), m.end()
 
 
-def _value(s: str, i: int, depth: int):
-    """Returns ((kind, text), next index); kind is 'text', 'null' or 'nested'."""
+def _after_name(s: str, i: int) -> int:
+    """Where the value of the field named at ``i`` starts."""
+    return _field(s, i)[1]
+
+
+def _field(s: str, i: int) -> tuple[str, int]:
     if i >= len(s):
         raise _Unreadable
-    c = s[i]
-    if c in "\"'":
-        text, i = _string(s, i)
-        return ("text", text), i
-    if c == "{":
-        return ("nested", None), _object(s, i, depth + 1, None)
-    if c == "[":
-        return ("nested", None), _array(s, i, depth + 1)
-    token, i = _bare(s, i)
-    if token == "null":
-        return ("null", None), i
-    return ("text", token), i
+    name, i = _string(s, i) if s[i] in "\"'" else _bare(s, i)
+    i = _skip_ws(s, i)
+    if not s.startswith(":", i):
+        raise _Unreadable
+    return name, _skip_ws(s, i + 1)
 
 
-def _array(s: str, i: int, depth: int) -> int:
-    if depth > _MAX_DEPTH:
-        raise _Unreadable
-    i = _skip_ws(s, i + 1)
-    if i < len(s) and s[i] == "]":
-        return i + 1
+def _skip_nested(s: str, i: int) -> int:
+    """The index after the object or array at ``i``, however deep it nests."""
+    closers: list[str] = []
     while True:
-        _, i = _value(s, i, depth)
-        i = _skip_ws(s, i)
         if i >= len(s):
             raise _Unreadable
-        if s[i] == ",":
+        if s[i] in "{[":
+            closers.append("}" if s[i] == "{" else "]")
             i = _skip_ws(s, i + 1)
-        elif s[i] == "]":
-            return i + 1
+            if not s.startswith(closers[-1], i):
+                i = _after_name(s, i) if closers[-1] == "}" else i
+                continue
         else:
-            raise _Unreadable
+            _, i = _string(s, i) if s[i] in "\"'" else _bare(s, i)
+        while True:
+            i = _skip_ws(s, i)
+            if s.startswith(closers[-1], i):
+                closers.pop()
+                i += 1
+                if not closers:
+                    return i
+            elif s.startswith(",", i):
+                i = _skip_ws(s, i + 1)
+                i = _after_name(s, i) if closers[-1] == "}" else i
+                break
+            else:
+                raise _Unreadable
 
 
-def _object(s: str, i: int, depth: int, fields: dict | None) -> int:
-    if depth > _MAX_DEPTH:
+def _value(s: str, i: int):
+    """Returns ((kind, text), next index); kind is 'text', 'null' or 'nested'."""
+    if i >= len(s):
         raise _Unreadable
+    if s[i] in "{[":
+        return ("nested", None), _skip_nested(s, i)
+    if s[i] in "\"'":
+        text, i = _string(s, i)
+        return ("text", text), i
+    token, i = _bare(s, i)
+    return ("null", None) if token == "null" else ("text", token), i
+
+
+def _object(s: str, i: int, fields: dict) -> int:
     i = _skip_ws(s, i + 1)
-    if i < len(s) and s[i] == "}":
+    if s.startswith("}", i):
         return i + 1
     while True:
-        if i >= len(s):
-            raise _Unreadable
-        if s[i] in "\"'":
-            key, i = _string(s, i)
-        else:
-            key, i = _bare(s, i)
-        i = _skip_ws(s, i)
-        if i >= len(s) or s[i] != ":":
-            raise _Unreadable
-        i = _skip_ws(s, i + 1)
-        val, i = _value(s, i, depth)
-        if fields is not None and key in ("id", "name"):
+        key, i = _field(s, i)
+        val, i = _value(s, i)
+        if key in ("id", "name"):
             fields[key] = val
         i = _skip_ws(s, i)
-        if i >= len(s):
-            raise _Unreadable
-        if s[i] == ",":
-            i = _skip_ws(s, i + 1)
-        elif s[i] == "}":
+        if s.startswith("}", i):
             return i + 1
-        else:
+        if not s.startswith(",", i):
             raise _Unreadable
+        i = _skip_ws(s, i + 1)
 
 
 def read_event(text: str | None) -> tuple[str | None, str | None, str | None]:
@@ -189,10 +194,10 @@ def read_event(text: str | None) -> tuple[str | None, str | None, str | None]:
         i = _skip_ws(text, 0)
         if i >= len(text) or text[i] != "{":
             return None, None, UNPARSEABLE
-        i = _object(text, i, 1, fields)
+        i = _object(text, i, fields)
         if _skip_ws(text, i) != len(text):
             return None, None, UNPARSEABLE
-    except (_Unreadable, RecursionError):
+    except _Unreadable:
         return None, None, UNPARSEABLE
     if any(kind == "nested" for kind, _ in fields.values()):
         return None, None, NESTED_VALUE

@@ -21,7 +21,7 @@ BAD_ID = "bad_id"
 PRODUCER_VOCABULARY = ["one", "two", "three", "four", "five", "six", "seven", "eight", "nine", "ten"]
 
 # A lower-case version-4 UUID as the producer writes ids.
-UUID_V4 = r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$"
+UUID_V4 = r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}\z"
 
 # The order in which an upsert table applies records of one batch.
 APPLY_ORDER = ["timestamp", "topic", "partition", "offset"]

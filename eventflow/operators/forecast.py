@@ -27,16 +27,16 @@ def minute_grid(envelopes: DataFrame) -> DataFrame:
 
 
 def forecast(envelopes: DataFrame, horizon_minutes: int = 60, alpha: float = 0.05,
-             spread_minutes: int = 360, z: float = 1.96) -> DataFrame:
+             z: float = 1.96) -> DataFrame:
     """Forecasts for the ``horizon_minutes`` minutes after the data ends, per topic."""
     grid = materialize(minute_grid(envelopes))
     end = grid.select(F.max("minute")).scalar()
     age = (F.unix_seconds(F.lit(end)) - F.unix_seconds("minute")) / 60
     weight = F.pow(F.lit(1 - alpha), age)
-    recent = age < spread_minutes
     model = grid.groupBy("topic").agg(
         (F.sum(weight * F.col("messages")) / F.sum(weight)).alias("level"),
-        F.stddev_pop(F.when(recent, F.col("messages"))).alias("spread"))
+        (F.sum(weight * F.col("messages") * F.col("messages")) / F.sum(weight)).alias("_square")) \
+        .withColumn("spread", F.sqrt(F.greatest(F.col("_square") - F.col("level") * F.col("level"), F.lit(0.0))))
     steps = F.explode(F.sequence(F.lit(1), F.lit(horizon_minutes))).alias("step")
     ahead = model.select("topic", "level", "spread", steps)
     width = z * F.coalesce(F.col("spread"), F.lit(0.0)) * F.sqrt(1 + F.lit(alpha * alpha) * F.col("step"))

@@ -224,9 +224,10 @@ def archive_messages(spark: SparkSession, root: str) -> DataFrame:
     and read the archive back: each record once."""
     base = new_work_dir(spark, "archive")
     for _attempt in range(2):
-        stream = read_envelope_stream(spark, root, glob="messages.parquet")
+        # As a pattern, the path may be one file or a folder of part files.
+        stream = read_envelope_stream(spark, f"{root.rstrip('/')}/messages.parque[t]")
         query = start_archive(stream, f"{base}/data", f"{base}/checkpoint", {"availableNow": True})
-        query.awaitTermination(3600)
+        query.awaitTermination()
     return read_archive(spark, f"{base}/data")
 
 

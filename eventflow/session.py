@@ -94,7 +94,10 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared root for one run of one job."""
-    path = f"{shared_root(spark)}/eventflow/{purpose}-{uuid.uuid4().hex}"
-    if path.startswith("/"):
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{shared_root(spark)}/eventflow/{purpose}-{uuid.uuid4().hex}"
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` ran to its end."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)

@@ -5,14 +5,16 @@ reduced rows of every upserted micro-batch::
 
     <path>/_manifest/gen=<g>/        one small JSON row per generation
     <path>/snapshot/gen=<g>/         the base rows of generation g (if written here)
-    <path>/changes/gen=<g>/run=<r>/batch=<b>/   one row per key changed by batch b
+    <path>/changes/run=<r>/batch=<b>/   one row per key changed by batch b
 
 A read takes, per key, the row of the greatest (run, batch) over the base
-(run = batch = -1) and the changes of the current generation. ``run`` rises
+(run = batch = -1) and the later changes. ``run`` rises
 with each new checkpoint because batch ids restart at 0 there.
 
 Upserts append, so replaying a batch writes identical rows again and leaves
-the table as it was. A new generation starts with :meth:`KeyedTable.compact`
+the table as it was. Changes lie outside the generations: each manifest names the
+last (run, batch) its base holds, so upserts of a job that opened the table before
+a compaction, or made during one, are seen after it. A new generation starts with :meth:`KeyedTable.compact`
 (a snapshot of the current rows) or :meth:`KeyedTable.reset` (empty). Its
 manifest is written last, so readers switch from the old generation to the new
 one in one step and never see a mix; the earlier generation's files are no
@@ -34,6 +36,8 @@ _MANIFEST = T.StructType([
     T.StructField("key", T.StringType()),
     T.StructField("schema", T.StringType()),
     T.StructField("created_ms", T.LongType()),
+    T.StructField("last_run", T.LongType()),
+    T.StructField("last_batch", T.LongType()),
 ])
 
 
@@ -41,13 +45,14 @@ class KeyedTable:
     """A keyed table stored under ``path``; see the module docstring."""
 
     def __init__(self, spark: SparkSession, path: str, key: str, schema: T.StructType, gen: int,
-                 base: str | None):
+                 base: str | None, last: tuple[int, int] = (-1, -1)):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
         self.schema = schema
         self.gen = gen
         self.base = base
+        self.last = last
 
     # -- creation and opening -------------------------------------------------
     @classmethod
@@ -61,16 +66,16 @@ class KeyedTable:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
         """Open the current generation of the table at ``path``."""
-        manifests = spark.read.schema("base string, key string, schema string, created_ms long, gen long").json(
+        manifests = spark.read.schema("base string, key string, schema string, created_ms long, last_run long, last_batch long, gen long").json(
             f"{path.rstrip('/')}/_manifest")
-        row = manifests.orderBy(F.col("gen").desc()).select("gen", "base", "key", "schema").first()
+        row = manifests.orderBy(F.col("gen").desc()).first()
         if row is None:
             raise FileNotFoundError(f"no keyed table at {path}")
         schema = T.StructType.fromJson(json.loads(row["schema"]))
-        return cls(spark, path, row["key"], schema, row["gen"], row["base"])
+        return cls(spark, path, row["key"], schema, row["gen"], row["base"], (row["last_run"], row["last_batch"]))
 
-    def _write_manifest(self, gen: int, base: str | None) -> None:
-        row = (gen, base, self.key, json.dumps(self.schema.jsonValue()), int(time.time() * 1000))
+    def _write_manifest(self, gen: int, base: str | None, last: tuple[int, int] = (-1, -1)) -> None:
+        row = (gen, base, self.key, json.dumps(self.schema.jsonValue()), int(time.time() * 1000), *last)
         (self.spark.createDataFrame([row], _MANIFEST).drop("gen").coalesce(1)
          .write.mode("errorifexists").json(f"{self.path}/_manifest/gen={gen}"))
 
@@ -85,23 +90,32 @@ class KeyedTable:
         return self.spark.read.schema(self.schema).parquet(self.base).select(*cols)
 
     def changes(self) -> DataFrame:
-        """Upserted rows of the current generation, with their run and batch."""
+        """Upserted rows that the base does not hold yet, with their run and batch."""
         change_schema = T.StructType(self.schema.fields + [T.StructField("run", T.LongType()),
                                                            T.StructField("batch", T.LongType())])
-        location = f"{self.path}/changes/gen={self.gen}"
+        location = f"{self.path}/changes"
         try:
-            return self.spark.read.schema(change_schema).option("basePath", location).parquet(location)
+            rows = self.spark.read.schema(change_schema).option("basePath", location).parquet(location)
         except Exception as err:  # no batch upserted yet
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return self.spark.createDataFrame([], change_schema)
             raise
+        run, batch = self.last
+        return rows.where((F.col("run") > run) | ((F.col("run") == run) & (F.col("batch") > batch)))
 
-    def read(self) -> DataFrame:
-        """Current rows: per key, the value of the latest upsert over the base."""
+    def _last_change(self) -> tuple[int, int]:
+        newest = self.changes().agg(F.max(F.struct("run", "batch")).alias("last")).first()["last"]
+        return tuple(newest) if newest else self.last
+
+    def read(self, last: tuple[int, int] | None = None) -> DataFrame:
+        """Current rows: per key, the value of the latest upsert over the base, up to (run, batch) ``last`` if given."""
         cols = self._columns()
         values = [c for c in cols if c != self.key]
         base = self._base_rows().withColumn("run", F.lit(-1).cast("long")).withColumn("batch", F.lit(-1).cast("long"))
-        rows = base.unionByName(self.changes().select(*cols, "run", "batch"))
+        changes = self.changes()
+        if last is not None:
+            changes = changes.where((F.col("run") < last[0]) | ((F.col("run") == last[0]) & (F.col("batch") <= last[1])))
+        rows = base.unionByName(changes.select(*cols, "run", "batch"))
         latest = F.max_by(F.struct(*[F.col(c) for c in values]), F.struct("run", "batch"))
         return (rows.groupBy(self.key).agg(latest.alias("_v"))
                 .select(self.key, *[F.col("_v")[c].alias(c) for c in values]))
@@ -114,22 +128,22 @@ class KeyedTable:
         if batch_col is None:
             staged = rows.select(*cols).withColumn("batch", F.lit(batch).cast("long"))
         else:
-            # Contiguous batch ranges per task: each task writes files for few
-            # batches, so a replay of many batches does not multiply small files.
-            staged = rows.select(*cols, F.col(batch_col).cast("long").alias("batch")).repartitionByRange("batch")
+            # Ranges of (batch, key): each task writes files for few batches, and
+            # a batch with most of the rows is written by many tasks.
+            staged = rows.select(*cols, F.col(batch_col).cast("long").alias("batch")).repartitionByRange("batch", self.key)
         (staged.withColumn("run", F.lit(run).cast("long"))
-         .write.mode("append").partitionBy("run", "batch").parquet(f"{self.path}/changes/gen={self.gen}"))
+         .write.mode("append").partitionBy("run", "batch").parquet(f"{self.path}/changes"))
 
     def compact(self) -> "KeyedTable":
         """Write the current rows as one snapshot and switch readers to it."""
-        gen = self.gen + 1
+        gen, last = self.gen + 1, self._last_change()
         location = f"{self.path}/snapshot/gen={gen}"
-        self.read().write.mode("errorifexists").parquet(location)
-        self._write_manifest(gen, location)
-        return KeyedTable(self.spark, self.path, self.key, self.schema, gen, location)
+        self.read(last).write.mode("errorifexists").parquet(location)
+        self._write_manifest(gen, location, last)
+        return KeyedTable(self.spark, self.path, self.key, self.schema, gen, location, last)
 
     def reset(self) -> "KeyedTable":
-        """Start a new, empty generation. The next job must use a new checkpoint."""
-        gen = self.gen + 1
-        self._write_manifest(gen, None)
-        return KeyedTable(self.spark, self.path, self.key, self.schema, gen, None)
+        """Start a new, empty generation. The next job must use a new checkpoint and a higher run."""
+        gen, last = self.gen + 1, self._last_change()
+        self._write_manifest(gen, None, last)
+        return KeyedTable(self.spark, self.path, self.key, self.schema, gen, None, last)

@@ -18,21 +18,6 @@ def messages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "messages")
 
 
-def spread_if_under_split(df: DataFrame) -> DataFrame:
-    """Spread a batch input stored in fewer splits than the cluster has cores.
-
-    CPU-heavy column jobs run in the scan stage; one small file of few row
-    groups would leave most cores idle. A large input already splits widely
-    and is returned as is, as is any streaming input.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def event_store(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "event_store").select("id", "name")
 

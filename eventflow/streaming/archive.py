@@ -11,6 +11,7 @@ checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.functions.time import utc_date
@@ -42,6 +43,9 @@ def archive_new_records(batch: DataFrame, path: str) -> None:
               .withColumn("day", utc_date("timestamp")))
     held = _held_records(spark, path)
     if held is not None:
+        # A batch touches few topics and days; as literals they keep the scan to those folders.
+        touched = staged.select("topic", "day").distinct().collect()
+        held = held.where(F.col("topic").isin({r["topic"] for r in touched}) & F.col("day").isin({r["day"] for r in touched}))
         staged = staged.join(held, ["topic", "day", "partition", "offset"], "left_anti")
     staged.write.mode("append").partitionBy("topic", "day").parquet(path)
 

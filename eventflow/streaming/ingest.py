@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventflow.operators import events as ev
 from eventflow.operators.envelopes import parse_topic_list
 from eventflow.operators.events import APPLY_ORDER
+from eventflow.session import is_complete
 from eventflow.sources.keyed_table import KeyedTable
 
 
@@ -44,8 +45,10 @@ def apply_batch(batch: DataFrame, table: KeyedTable, run: int, batch_id: int, qu
             if first is not None:
                 raise ValueError(f"rejected record {first.asDict()}")
         else:
-            (rejected.withColumn("run", F.lit(run)).withColumn("batch", F.lit(batch_id))
-             .write.mode("append").partitionBy("run", "batch").parquet(quarantine_path))
+            # A batch that is replayed after its rejected records were written adds none.
+            own = f"{quarantine_path.rstrip('/')}/run={run}/batch={batch_id}"
+            if not is_complete(batch.sparkSession, own):
+                rejected.write.mode("append").parquet(own)
         good = judged.filter(F.col("reason").isNull())
         table.upsert(reduce_winners(good), run, batch_id)
     finally:

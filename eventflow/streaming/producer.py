@@ -8,6 +8,8 @@ sink.
 
 from __future__ import annotations
 
+from math import gcd
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,14 +18,21 @@ from eventflow.functions.events import encode_event
 from eventflow.operators import producer as pr
 
 
+#: Events a second of a run without a pause.
+UNPACED_PER_SECOND = 100_000
+
+
 def paced_run(spark: SparkSession, run: Row, test_batches: bool = False) -> DataFrame:
     """A stream of the run's events, one every ``pause_ms`` (at most ``events`` of them).
 
     ``test_batches`` uses the deterministic ``rate-micro-batch`` source, which
     emits one event per micro-batch regardless of wall-clock time.
     """
-    per_second = max(1, round(1000 / run["pause_ms"])) if run["pause_ms"] else 1000
+    pause = run["pause_ms"] or 0
+    tick = gcd(pause, 1000) if pause else 0  # milliseconds; every so many ticks one event
+    every, per_second = (pause // tick, 1000 // tick) if pause else (1, UNPACED_PER_SECOND)
     if test_batches:
+        every = 1
         ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     else:
         ticks = spark.readStream.format("rate").option("rowsPerSecond", per_second).load()
@@ -31,15 +40,17 @@ def paced_run(spark: SparkSession, run: Row, test_batches: bool = False) -> Data
     staged = pr.with_seed(runs).withColumn("_words", pr.usable_vocabulary(F.col("vocabulary")))
     # One row: the run's settings, not data.
     seed, words = staged.select("_seed", "_words").first()
-    events = ticks.select(F.col("value").alias("seq"), F.col("timestamp").alias("event_time"))
+    due = ticks.where(F.col("value") % every == 0)
+    events = due.select(F.expr(f"value div {every}").alias("seq"), F.col("timestamp").alias("event_time"))
     if run["events"] is not None:
         events = events.filter(F.col("seq") < F.lit(run["events"]))
     seq = F.col("seq")
+    number = lambda n: F.lit(n).cast("long")  # as wide as the tables hold them, or hashes differ
     return events.select(
-        F.lit(run["run_id"]).alias("run_id"), "seq", "event_time",
+        number(run["run_id"]).alias("run_id"), "seq", "event_time",
         pr.trim_white_space(F.lit(run["topic"])).alias("topic"),
-        pr.uuid_v4(F.lit(seed), F.lit(run["run_id"]), seq).alias("id"),
-        pr.pick(F.array(*[F.lit(w) for w in words]), F.lit(seed), F.lit(run["run_id"]), seq).alias("name"))
+        pr.uuid_v4(number(seed), number(run["run_id"]), seq).alias("id"),
+        pr.pick(F.array(*[F.lit(w) for w in words]), number(seed), number(run["run_id"]), seq).alias("name"))
 
 
 def start_producer(events: DataFrame, sink, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

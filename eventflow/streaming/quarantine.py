@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.operators import events as ev
 from eventflow.operators.envelopes import parse_topic_list
+from eventflow.session import is_complete
 
 
 def start_quarantine(envelopes: DataFrame, path: str, checkpoint: str, topics: str | list[str],
@@ -21,8 +22,9 @@ def start_quarantine(envelopes: DataFrame, path: str, checkpoint: str, topics: s
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         judged = ev.judged_records(batch, wanted, ["topic", "partition", "offset", "timestamp", "value"], rules)
-        (ev.quarantine(judged).withColumn("batch", F.lit(batch_id))
-         .write.mode("append").partitionBy("topic").parquet(path))
+        own = f"{path.rstrip('/')}/batch={batch_id}"
+        if not is_complete(batch.sparkSession, own):  # a replayed batch adds nothing
+            ev.quarantine(judged).write.mode("append").partitionBy("topic").parquet(own)
 
     return (envelopes.filter(F.col("topic").isin(wanted)).writeStream.foreachBatch(each_batch)
             .option("checkpointLocation", checkpoint)

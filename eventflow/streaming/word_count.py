@@ -9,6 +9,7 @@ checkpoint, so a restart never applies it twice.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,18 +19,25 @@ from eventflow.operators import events as ev
 from eventflow.operators import words as wd
 from eventflow.operators.envelopes import parse_topic_list
 from eventflow.schemas import RECORD_KEY, WORD_TOTAL
+from eventflow.session import is_complete
 from eventflow.sources.keyed_table import KeyedTable
 
 
 def freeze_seed(spark: SparkSession, table: KeyedTable, seed_path: str) -> DataFrame:
-    """The frozen seed at ``seed_path``, copied from ``table`` on the first call only."""
-    try:
-        return spark.read.schema(WORD_TOTAL).parquet(seed_path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-    table.read().write.mode("errorifexists").parquet(seed_path)
-    return spark.read.schema(WORD_TOTAL).parquet(seed_path)
+    """The frozen seed under ``seed_path``, copied from ``table`` on the first call only.
+
+    Each attempt to copy has a folder of its own, and only one that was written
+    to its end counts; the job starts after it, so the table has not moved on.
+    """
+    attempt = 0
+    while not is_complete(spark, f"{seed_path}/attempt-{attempt}"):
+        try:
+            table.read().write.mode("errorifexists").parquet(f"{seed_path}/attempt-{attempt}")
+        except AnalysisException as err:
+            if "PATH_ALREADY_EXISTS" not in str(err):
+                raise
+            attempt += 1  # what a crash left behind
+    return spark.read.schema(WORD_TOTAL).parquet(f"{seed_path}/attempt-{attempt}")
 
 
 def stream_words(envelopes: DataFrame, topics: list[str], dedupe: bool = True, strict_ids: bool = False) -> DataFrame:

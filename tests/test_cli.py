@@ -1,4 +1,5 @@
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -24,7 +25,7 @@ def test_ingest_command_over_a_folder(spark):
     work = tempfile.mkdtemp(prefix="cli-", dir="/tmp")
     folder = os.path.join(work, "in")
     os.makedirs(folder)
-    os.link(f"{root}/messages.parquet", os.path.join(folder, "messages.parquet"))
+    shutil.copyfile(f"{root}/messages.parquet", os.path.join(folder, "messages.parquet"))
     table = f"{work}/table"
     from eventflow.schemas import EVENT
 
@@ -53,7 +54,7 @@ def test_count_words_command_with_quarantine(spark):
     work = tempfile.mkdtemp(prefix="cli-words-", dir="/tmp")
     folder = os.path.join(work, "in")
     os.makedirs(folder)
-    os.link(f"{root}/messages.parquet", os.path.join(folder, "messages.parquet"))
+    shutil.copyfile(f"{root}/messages.parquet", os.path.join(folder, "messages.parquet"))
     table = f"{work}/table"
     KeyedTable.create(spark, table, "word", WORD_TOTAL, base=f"{root}/word_totals.parquet")
     code = main(["count-words", "unused:9092", "texts", "--table", table, "--checkpoint", f"{work}/chk",

@@ -27,3 +27,12 @@ def test_compaction_switches_readers_and_keeps_later_upserts(spark):
     assert _rows(KeyedTable.open(spark, path)) == {"a": "four", "b": None, "c": "three"}
     assert KeyedTable.open(spark, path).reset().read().count() == 0
     assert KeyedTable.open(spark, path).gen == 2
+
+
+def test_upserts_of_a_handle_opened_before_a_compaction_are_seen(spark):
+    path = tempfile.mkdtemp(prefix="keyed-", dir="/tmp") + "/t"
+    job = KeyedTable.create(spark, path, "id", EVENT)
+    job.upsert(spark.createDataFrame([("a", "one")], EVENT), run=0, batch=0)
+    KeyedTable.open(spark, path).compact()
+    job.upsert(spark.createDataFrame([("a", "two"), ("b", "one")], EVENT), run=0, batch=1)
+    assert _rows(KeyedTable.open(spark, path)) == {"a": "two", "b": "one"}
