@@ -24,9 +24,11 @@ from eventflow.session import materialize, ship_package
 
 #: Cells of the tables that estimate how frequent an n-gram or a word is.
 GRAM_CELLS, WORD_CELLS = 1 << 20, 1 << 17
+#: Parts of these tables that are summed on their own, so the driver receives the sums only.
+SLICES = 72
 #: An n-gram that more texts have among their rarest joins them in one candidate group, without a look at each pair.
 FEW = 32
-#: Up to so many candidate texts, their keys are broadcast; beyond, the join shuffles.
+#: Up to so many rows of keys and block numbers are broadcast; beyond, the join shuffles.
 MAX_BROADCAST = 1_000_000
 #: Texts in a block of the matrix.
 BLOCK = 1024
@@ -67,6 +69,14 @@ def lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.view(np.int64)))
 
 
+def set_hashes(gram: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One hash for the set of each text, 0 for an empty one."""
+    sums, some = np.zeros(len(sizes), dtype=np.uint64), sizes > 0
+    if len(gram):
+        sums[some] = mix64(np.add.reduceat(mix64(gram), (np.cumsum(sizes) - sizes)[some]))
+    return sums.view(np.int64)
+
+
 def cell_counts(df: DataFrame, text: str, width: int) -> np.ndarray:
     """Occurrences of words, and texts with n-grams, by the cell of their hashes, over all texts; those of words come first."""
     ship_package(df.sparkSession)
@@ -77,10 +87,14 @@ def cell_counts(df: DataFrame, text: str, width: int) -> np.ndarray:
             for _, _, texts in chunks(batch.column(0)):
                 np.add.at(words, cell_of(texts.word_hashes(fold_case=True), WORD_CELLS), 1)
                 np.add.at(grams, cell_of(text_sets(texts, width)[1], GRAM_CELLS), 1)
-        yield pa.RecordBatch.from_arrays([pa.array([words.tobytes() + grams.tobytes()])], names=["cells"])
+        parts = np.split(np.concatenate([words, grams]), SLICES)
+        yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array([p.tobytes() for p in parts])], names=["part", "cells"])
 
-    counted = df.select(text).mapInArrow(count, "cells binary").rdd.map(lambda r: np.frombuffer(r.cells, dtype=np.int64))
-    return counted.treeReduce(np.add) if counted.getNumPartitions() else np.zeros(WORD_CELLS + GRAM_CELLS, dtype=np.int64)
+    counted = df.select(text).mapInArrow(count, "part int, cells binary").rdd.map(lambda r: (r.part, np.frombuffer(r.cells, dtype=np.int64)))
+    total = np.zeros((SLICES, (WORD_CELLS + GRAM_CELLS) // SLICES), dtype=np.int64)
+    for part, cells in counted.reduceByKey(np.add, 8).collect():
+        total[part] = cells
+    return total.ravel()
 
 
 def rarity_levels(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
@@ -96,7 +110,7 @@ def rarity_levels(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     words = np.round(4 * np.log2(np.maximum(words, 1) / total)).astype(np.int64)
     beyond = grams - even - 3 * np.sqrt(even)
     grams = np.where(beyond > 1, np.round(4 * np.log2(np.maximum(beyond, 1))), -1000).astype(np.int64)
-    return words, grams, round(4 * np.log2(total))
+    return words.astype(np.int16), grams.astype(np.int16), round(4 * np.log2(total))
 
 
 def describe_sets(df: DataFrame, text: str, into: str, width: int, percent: int, counts: np.ndarray, keep: list[str]) -> DataFrame:
@@ -112,17 +126,13 @@ def describe_sets(df: DataFrame, text: str, into: str, width: int, percent: int,
         words, grams, total = shared.value
         doc, gram, level = text_sets(texts, width, words)
         sizes = texts.per_text(doc)
-        sums = np.zeros(texts.size, dtype=np.uint64)
-        starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-        some = sizes > 0
-        if len(doc):
-            sums[some] = mix64(np.add.reduceat(mix64(gram), starts[some]))
+        starts = np.cumsum(sizes) - sizes
         level = np.clip(np.maximum(level + total, grams[cell_of(gram, GRAM_CELLS)]) // 2 + 64, 0, 127).astype(np.uint64)
         ranked = level << np.uint64(56) | gram >> np.uint64(8)  # never negative as a long
         ranked = ranked[np.lexsort((ranked, doc))]
-        rare = np.where(some, sizes - (percent * sizes + 99) // 100 + 1, 0)
+        rare = np.where(sizes > 0, sizes - (percent * sizes + 99) // 100 + 1, 0)
         place = np.arange(len(doc)) - np.repeat(starts, sizes)
-        return [pa.array(sizes), pa.array(sums.view(np.int64)), lists(ranked[place < np.repeat(rare, sizes)], rare)]
+        return [pa.array(sizes), pa.array(set_hashes(gram, sizes)), lists(ranked[place < np.repeat(rare, sizes)], rare)]
 
     fields = StructType([StructField("size", LongType()), StructField("hash", LongType()), StructField("rare", ArrayType(LongType()))])
     return scan_texts(df, text, into, fields, scan, keep)
@@ -162,9 +172,9 @@ def similar_texts(df: DataFrame, key: str, text: str, width: int, percent: int)
     with nothing; rows with a null key have a null component and link nothing.
 
     Texts with equal sets count as one. The others meet in candidate groups,
-    the components of texts that share enough rare n-grams; groups above ``BLOCK``
-    texts are cut into blocks by size, and each pair of blocks whose sizes are
-    near enough is one product. No pair leaves its block unless it joins groups.
+    the components of texts that share enough rare n-grams, formed anew by what is
+    rare among the candidates alone. Groups that stay above ``BLOCK`` texts are cut into blocks by size, and each pair of blocks whose sizes are near enough is
+    one product. No pair leaves its block unless it joins groups.
     """
     spark = df.sparkSession
     slim = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
@@ -173,9 +183,8 @@ def similar_texts(df: DataFrame, key: str, text: str, width: int, percent: int)
     worded = rows.where("size > 0 and key is not null")
     classes = materialize(worded.groupBy("hash", "size").agg(F.min(F.struct("key", "rare")).alias("of"))
                           .select("hash", F.col("of.key").alias("key"), "size", F.col("of.rare").alias("rare")))
-    meeting = candidate_pairs(classes, percent)
-    groups = connected_components(meeting).select(F.col("node").alias("hash"), F.col("component").alias("group"))
-    links = candidate_links(slim, materialize(groups.join(classes.select("hash", "key", "size"), "hash")), width, percent)
+    groups = split_groups(slim, candidate_groups(classes, percent), width, percent)
+    links = candidate_links(slim, groups, width, percent)
     joined = connected_components(links).select(F.col("node").alias("hash"), "component")
     least = classes.select("hash", "size", "key").join(joined, "hash", "left").withColumn("component", F.coalesce("component", "hash"))
     smallest = least.groupBy("component").agg(F.min("key").alias("least"))
@@ -191,11 +200,11 @@ def candidate_pairs(classes: DataFrame, percent: int) -> DataFrame:
     stays only if the shared rare n-grams plus all that may follow them reach
     the overlap that the two sizes ask for. Where many do, all are tied to one.
     """
-    postings = classes.select("hash", "size", F.element_at("rare", -1).alias("last"), F.explode("rare").alias("gram")).repartition("gram")
+    postings = classes.select("hash", F.explode("rare").alias("gram")).repartition("gram")
     shared = postings.groupBy("gram").agg(F.min("hash").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     met = materialize(postings.join(shared, "gram"))
     many = met.where((F.col("n") > FEW) & (F.col("hash") != F.col("first"))).select(F.col("first").alias("a"), F.col("hash").alias("b"))
-    few = met.where(F.col("n") <= FEW)
+    few = met.where(F.col("n") <= FEW).join(classes.select("hash", "size", F.element_at("rare", -1).alias("last")), "hash")
     left, right = (few.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in ("hash", "size", "last"))) for side in "ab")
     rest = F.expr(f"({percent} * if(last_a <= last_b, size_a, size_b) + 99) div 100 - 1")
     pairs = left.join(right, "gram").where(f"hash_a < hash_b and 100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)") \
@@ -204,31 +213,64 @@ def candidate_pairs(classes: DataFrame, percent: int) -> DataFrame:
     return many.unionByName(pairs.select(F.col("hash_a").alias("a"), F.col("hash_b").alias("b"))).distinct()
 
 
+def candidate_groups(classes: DataFrame, percent: int) -> DataFrame:
+    """The texts that may link with another (hash, group, key, size); all that may link are in one group."""
+    groups = connected_components(candidate_pairs(classes, percent)).select(F.col("node").alias("hash"), F.col("component").alias("group"))
+    return materialize(groups.join(classes.select("hash", "key", "size"), "hash"))
+
+
+def texts_of(df: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose keys are in ``groups``."""
+    keys = groups.select("key").distinct()
+    return df.join(F.broadcast(keys) if groups.count() <= MAX_BROADCAST else keys, "key")
+
+
+def split_groups(df: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
+    """``groups`` formed anew, and those above ``BLOCK`` texts again for as long as that frees a tenth of their texts.
+
+    An n-gram that is rare among all texts can be frequent among candidates and
+    hold them together. Any order of n-grams finds every link, so candidates are
+    ordered by their own counts, which puts such n-grams last.
+    """
+    settled, crowded, before = groups.limit(0), groups, None
+    n = crowded.count()
+    while n and (before is None or 10 * n <= 9 * before):
+        texts = texts_of(df, crowded)
+        described = describe_sets(texts, "text", "set", width, percent, cell_counts(texts, "text", width), ["key"])
+        classes = described.select("key", "set.*").join(crowded.select("key", "hash"), ["key", "hash"]).dropDuplicates(["hash"])
+        formed = candidate_groups(materialize(classes), percent)
+        large = formed.groupBy("group").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > BLOCK).select("group")
+        settled = settled.unionByName(formed.join(large, "group", "left_anti"))
+        crowded, before = materialize(formed.join(large, "group")), n
+        n = crowded.count()
+    return materialize(settled.unionByName(crowded))
+
+
 def candidate_links(df: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (a, b) between set hashes, from the block products of the candidate ``groups`` (hash, group, key, size)."""
     sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("members"))
     small = sizes.where(F.col("members") <= BLOCK)
-    total, in_small = sizes.agg(F.sum("members"), F.sum(F.when(F.col("members") <= BLOCK, F.col("members")))).first()
-    bins = max(1, -(-(in_small or 0) // BLOCK))
+    bins = max(1, -(-(small.agg(F.sum("members")).first()[0] or 0) // BLOCK))
     packed = groups.join(small, "group").select("hash", "key", F.pmod(F.xxhash64("group"), F.lit(bins)).alias("group"),
                                                 F.lit(-1).alias("i"), F.lit(-1).alias("j"))
     large = sizes.where(F.col("members") > BLOCK)
     cut = size_blocks(groups.join(large, "group"), percent)
-    placed = packed.unionByName(cut)
+    placed = materialize(packed.unionByName(cut))
+    placed = F.broadcast(placed) if placed.count() <= MAX_BROADCAST else placed
 
     def sets(texts: Texts) -> list[pa.Array]:
         doc, gram, _ = text_sets(texts, width)
-        return [lists(gram, texts.per_text(doc))]
+        sizes = texts.per_text(doc)
+        return [pa.array(set_hashes(gram, sizes)), lists(gram, sizes)]
 
-    members = groups.select("key").distinct()
-    members = F.broadcast(members) if (total or 0) <= MAX_BROADCAST else members
-    own = scan_texts(df.join(members, "key"), "text", "set", StructType([StructField("grams", ArrayType(LongType()))]), sets, ["key"])
+    fields = StructType([StructField("hash", LongType()), StructField("grams", ArrayType(LongType()))])
+    own = scan_texts(texts_of(df, groups), "text", "set", fields, sets, ["key"]).select("key", "set.*")
 
     def product(block: pd.DataFrame) -> pd.DataFrame:
         found = block_links(block["hash"].to_numpy(), [np.asarray(s).view(np.uint64) for s in block["grams"]], percent)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return placed.join(own.select("key", F.col("set.grams").alias("grams")), "key").dropDuplicates(["group", "i", "j", "hash"]) \
+    return own.join(placed, ["key", "hash"]).dropDuplicates(["group", "i", "j", "hash"]) \
         .groupBy("group", "i", "j").applyInPandas(product, "a long, b long")
 
 
