@@ -8,7 +8,8 @@ number that their sizes bound, and pairs below the bound are discarded.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -87,12 +88,18 @@ def cell_counts(df: DataFrame, text: str, width: int) -> np.ndarray:
             for _, _, texts in chunks(batch.column(0)):
                 np.add.at(words, cell_of(texts.word_hashes(fold_case=True), WORD_CELLS), 1)
                 np.add.at(grams, cell_of(text_sets(texts, width)[1], GRAM_CELLS), 1)
-        parts = np.split(np.concatenate([words, grams]), SLICES)
-        yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array([p.tobytes() for p in parts])], names=["part", "cells"])
+        parts = [zlib.compress(p.tobytes(), 1) for p in np.split(np.concatenate([words, grams]), SLICES)]  # few texts leave most cells at 0
+        yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array(parts)], names=["part", "cells"])
 
-    counted = df.select(text).mapInArrow(count, "part int, cells binary").rdd.map(lambda r: (r.part, np.frombuffer(r.cells, dtype=np.int64)))
+    def add_up(parts: Iterable[tuple[int, bytes]]) -> Iterable[tuple[int, np.ndarray]]:
+        sums: dict[int, np.ndarray] = {}
+        for part, cells in parts:
+            sums[part] = sums.get(part, 0) + np.frombuffer(zlib.decompress(cells), dtype=np.int64)
+        return sums.items()
+
+    counted = df.select(text).mapInArrow(count, "part int, cells binary").rdd.map(lambda r: (r.part, bytes(r.cells)))
     total = np.zeros((SLICES, (WORD_CELLS + GRAM_CELLS) // SLICES), dtype=np.int64)
-    for part, cells in counted.reduceByKey(np.add, 8).collect():
+    for part, cells in counted.partitionBy(8).mapPartitions(add_up).collect():
         total[part] = cells
     return total.ravel()
 
