@@ -104,7 +104,7 @@ def main(argv: list[str] | None = None) -> int:
         query = start_word_count(stream, table, opts.checkpoint, topics, opts.run, trigger=trigger)
         if opts.quarantine:
             side = start_quarantine(_source(spark, brokers, topics, opts.folder), opts.quarantine,
-                                    f"{opts.checkpoint.rstrip('/')}-quarantine", topics, trigger, rules="words")
+                                    f"{opts.checkpoint.rstrip('/')}-quarantine", topics, trigger, rules="words", run=opts.run)
             while query.isActive and side.isActive:  # raises as soon as one of them fails
                 spark.streams.awaitAnyTermination()
                 spark.streams.resetTerminated()

@@ -12,17 +12,21 @@ from eventflow.session import is_complete
 
 
 def start_quarantine(envelopes: DataFrame, path: str, checkpoint: str, topics: str | list[str],
-                     trigger: dict | None = None, rules: str | None = None) -> StreamingQuery:
-    """Append the records a consuming job rejects to ``path``, partitioned by topic.
+                     trigger: dict | None = None, rules: str | None = None, run: int = 0) -> StreamingQuery:
+    """Append the records a consuming job rejects to ``path``, partitioned by run, batch, query and topic.
 
     ``rules`` names that job (``"ingest"`` or ``"words"``); when None each topic
     is judged by the job that usually reads it (texts: word count, others: ingest).
+    ``run`` is that job's run. Batch ids restart with every new checkpoint, so the
+    id that Spark keeps in the checkpoint tells queries on one folder apart even
+    when their runs are equal.
     """
     wanted = parse_topic_list(topics)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         judged = ev.judged_records(batch, wanted, ["topic", "partition", "offset", "timestamp", "value"], rules)
-        own = f"{path.rstrip('/')}/batch={batch_id}"
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        own = f"{path.rstrip('/')}/run={run}/batch={batch_id}/query={query}"
         if not is_complete(batch.sparkSession, own):  # a replayed batch adds nothing
             ev.quarantine(judged).write.mode("append").partitionBy("topic").parquet(own)
 

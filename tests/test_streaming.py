@@ -121,6 +121,28 @@ def test_running_count_stream_with_restart_matches_batch(spark):
                      pw.running_count(spark, ROOT).toPandas())
 
 
+def test_quarantine_keeps_the_records_of_every_checkpoint(spark):
+    from eventflow.streaming.quarantine import start_quarantine
+
+    work = tempfile.mkdtemp(prefix="quarantine-stream-", dir="/tmp")
+    live = os.path.join(work, "live")
+    os.makedirs(live)
+    os.link(f"{ROOT}/messages.parquet", f"{live}/messages.parquet")
+
+    def rejected(checkpoint, run):
+        run_stream(lambda stream: start_quarantine(stream, f"{work}/q", f"{work}/{checkpoint}", "texts",
+                                                   {"availableNow": True}, "words", run), spark, live)
+        return spark.read.parquet(f"{work}/q").count()
+
+    once = rejected("first", 0)
+    assert once > 0
+    assert rejected("second", 1) == 2 * once
+    assert rejected("third", 1) == 3 * once  # another job with an equal run
+    for name in ("0", ".0.crc"):
+        os.remove(f"{work}/third/commits/{name}")
+    assert rejected("third", 1) == 3 * once  # the batch is replayed
+
+
 def test_paced_producer_stream_matches_generator(spark):
     from eventflow.operators import producer as pr
     from eventflow.streaming.producer import paced_run, start_producer
