@@ -81,7 +81,7 @@ def domain_rates(spark: SparkSession, folder: str) -> DataFrame:
     classifier = source_mixing.fit_domains(documents, text_kinds(read_table(spark, folder, "labels")), "doc_id", "text", "kind")
     described = materialize(classifier.describe(documents.select("doc_id", "text"), "text").drop("text"))
     rates = source_mixing.fit_rates(described, [TARGETS[d] for d in classifier.domains], EPOCHS)
-    posterior = F.create_map(*(x for k, d in enumerate(classifier.domains) for x in (F.lit(d), F.col("_posterior")[k])))
+    posterior = F.create_map(*(x for k, d in enumerate(classifier.domains) for x in (F.lit(d), F.col("_posterior")[k]))).cast("map<string,double>")
     return described.select("doc_id", F.col("_tokens").cast("long").alias("n_words"), posterior.alias("posterior"), rates.column().alias("rate"))
 
 

@@ -38,7 +38,8 @@ class DomainClassifier:
         """Adds ``_tokens`` (words of the text) and ``_posterior`` (an array in the order of ``domains``)."""
         df = df.withColumn("_words", words_of(text))
         if self.stages is None:
-            return df.withColumn("_tokens", F.size("_words")).withColumn("_posterior", F.array(F.lit(1.0))).drop("_words")
+            sure = F.array(*(F.lit(1.0) for _ in self.domains)).cast("array<double>")
+            return df.withColumn("_tokens", F.size("_words")).withColumn("_posterior", sure).drop("_words")
         return self.stages.transform(df).withColumn("_tokens", F.size("_words")) \
             .withColumn("_posterior", vector_to_array("_probability")).drop("_words", "_counts", "_shares", "_raw", "_probability", "_domain")
 
@@ -46,16 +47,14 @@ class DomainClassifier:
 def fit_domains(df: DataFrame, labels: DataFrame, key: str, text: str, domain: str) -> DomainClassifier:
     """Fit on the rows of ``df`` whose ``key`` has a ``domain`` in ``labels``, at most ``MAX_LABELLED`` labels.
 
-    With a single domain, every posterior is 1 for it; without any, ValueError.
+    With a single domain, every posterior is 1 for it; without any, posteriors are empty and all rates are 1.
     """
     some = labels.where(F.col(domain).isNotNull()).groupBy(key).agg(F.min(domain).alias("_name")) \
         .orderBy(F.xxhash64(key), key).limit(MAX_LABELLED)
     # Bounded by MAX_LABELLED rows of a key and a short name.
     some = F.broadcast(some)
     domains = [r["_name"] for r in df.select(key).join(some, key).select("_name").distinct().orderBy("_name").collect()]
-    if not domains:
-        raise ValueError("no labelled row to learn domains from")
-    if len(domains) == 1:
+    if len(domains) < 2:
         return DomainClassifier(domains, None)
     number = F.array_position(F.array(*map(F.lit, domains)), F.col("_name")) - 1
     known = df.select(key, text).join(some, key).withColumn("_domain", number.cast("double"))
@@ -92,6 +91,8 @@ def fit_rates(described: DataFrame, weights: list[float], epochs: float = 1.0, m
     when every domain is within ``tolerance`` of the total of its target.
     """
     n = len(weights)
+    if not n:
+        return Rates(1.0, [])
     p, t = (lambda k: F.col("_posterior")[k]), F.col("_tokens")
     sums = described.agg(*(F.sum(t * p(k)) for k in range(n)), *(F.sum(t * p(k) * p(m)) for k in range(n) for m in range(n))).first()
     supply = np.array([x or 0.0 for x in sums[:n]])

@@ -4,11 +4,13 @@ import hashlib
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from eventflow.llm import source_mixing
 from eventflow.llm.boosted_quality import fit_trees
-from eventflow.llm.queries import URL_RULES, quality_scores
+from eventflow.llm.queries import URL_RULES, domain_rates, quality_scores
 from eventflow.llm.sharding import interleave
 from eventflow.llm.url_rules import judge_urls, rules_table
 from eventflow.llm.vector_dedup import near_vectors
@@ -69,6 +71,17 @@ def test_rates_meet_the_targets(spark):
     assert abs(a - b) < 0.01 * (a + b) and least >= 0
 
 
+@pytest.mark.parametrize("n_documents, n_labels", [(0, 1000), (50, 0)])
+def test_corpus_without_labelled_documents(spark, n_documents, n_labels):
+    folder = tempfile.mkdtemp(prefix="unlabelled-", dir="/tmp")
+    for name, n in (("documents", n_documents), ("labels", n_labels)):
+        spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet").limit(n).write.parquet(f"{folder}/{name}.parquet")
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    assert [r.rate for r in domain_rates(spark, folder).collect()] == [1.0] * n_documents
+    assert sorted(corpus_pipeline.mix_kinds(spark, documents, folder).collect()) == sorted(documents.collect())
+    assert (corpus_pipeline.run(spark, folder).count() > 0) == (n_documents > 0)
+
+
 def test_boosted_trees_keep_their_direction():
     rng = np.random.default_rng(1)
     x = rng.random((3000, 2))
