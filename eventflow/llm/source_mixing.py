@@ -7,6 +7,8 @@ the expected tokens of every domain meet its target.
 
 from __future__ import annotations
 
+import warnings
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -70,44 +72,77 @@ def fit_domains(df: DataFrame, labels: DataFrame, key: str, text: str, domain: s
 
 @dataclass(frozen=True)
 class Rates:
-    """Reading rates as a function of the posterior: the start and the steps of the descent."""
+    """Reading rates: linear in the posterior, but never below ``least``. ``shares`` are the expected shares of tokens."""
 
-    start: float
-    steps: list[list[float]]
+    scales: list[float]
+    least: float
+    shares: list[float]
 
     def column(self, posterior: str = "_posterior") -> Column:
-        move = lambda step: reduce(lambda a, b: a + b, (F.lit(float(s)) * F.col(posterior)[k] for k, s in enumerate(step)))
-        return reduce(lambda rate, step: F.greatest(F.lit(0.0), rate - move(step)), self.steps, F.lit(self.start))
+        return F.greatest(F.lit(self.least), dot(self.scales, [F.col(posterior)[k] for k in range(len(self.scales))]))
 
 
-def fit_rates(described: DataFrame, weights: list[float], epochs: float = 1.0, most_steps: int = 25, tolerance: float = 1e-4) -> Rates:
+def dot(numbers: Iterable[float], columns: list[Column]) -> Column:
+    return reduce(lambda a, b: a + b, (F.lit(float(x)) * c for x, c in zip(numbers, columns)), F.lit(0.0))
+
+
+def fit_rates(described: DataFrame, weights: list[float], epochs: float = 1.0, keep_all: bool = False, tolerance: float = 1e-4) -> Rates:
     """Fit rates so that the expected tokens of domain k come to ``weights[k]`` of the total.
 
     The total is such that the domain with the largest weight is read ``epochs``
-    times on average; a scarcer domain may be read more often. Each step of the projected gradient descent sums
-    the expected tokens of all documents, in one aggregate, and moves every
-    rate along its posterior. The squared errors are weighted by the inverse of
-    the domains' overlap, which makes a step of 1 right for any data. It ends
-    when every domain is within ``tolerance`` of the total of its target.
+    times on average; a scarcer domain may be read more often. With ``keep_all``
+    no rate is below 1, and the total is as much larger as that needs.
+
+    Of all rates that meet the targets, the most even ones are linear in the
+    posterior, cut off at the least rate. Their few factors minimise a convex
+    function, which Newton's method descends; each step sums over all documents
+    in one aggregate. It ends when every domain is within ``tolerance`` of the
+    total of its target, or at the minimum. If a target is still missed there, no
+    rates meet it, or only extreme ones: the nearest are returned, with a warning.
     """
-    n = len(weights)
-    if not n:
-        return Rates(1.0, [])
-    p, t = (lambda k: F.col("_posterior")[k]), F.col("_tokens")
-    sums = described.agg(*(F.sum(t * p(k)) for k in range(n)), *(F.sum(t * p(k) * p(m)) for k in range(n) for m in range(n))).first()
-    supply = np.array([x or 0.0 for x in sums[:n]])
-    if not supply.sum():
-        return Rates(1.0, [])
-    overlap = np.linalg.pinv(np.array([x or 0.0 for x in sums[n:]]).reshape(n, n), hermitian=True)
+    n, t = len(weights), F.col("_tokens")
     share = np.array(weights) / sum(weights)
-    total = epochs * supply[share.argmax()] / share.max()
-    rates = Rates(float(total / supply.sum()), [])
-    reached = supply * rates.start
-    while len(rates.steps) < most_steps and np.abs(reached - share * total).max() > tolerance * total:
-        rates = Rates(rates.start, [*rates.steps, (overlap @ (reached - share * total)).tolist()])
-        read = described.select(t, "_posterior", rates.column().alias("_rate"))
-        reached = np.array([x or 0.0 for x in read.agg(*(F.sum(F.col("_rate") * t * p(k)) for k in range(n))).first()])
-    return rates
+    least, shift = (1.0, share) if keep_all else (0.0, np.zeros(n))
+    pull = [F.col("_posterior")[k] - float(shift[k]) for k in range(n)]
+
+    def sums(factors: np.ndarray | None) -> tuple[float, float, np.ndarray, np.ndarray]:
+        """The convex function, the tokens read, its slope and its curvature; without factors, those of all documents read once."""
+        line = F.lit(0.0) if factors is None else dot(factors, pull)
+        above = F.greatest(F.lit(0.0), line)
+        rate, bent = (F.lit(1.0), t) if factors is None else (least + above, F.when(above > 0, t).otherwise(0))
+        row = described.agg(F.sum(t * (least * line + above * above / 2)), F.sum(t * rate), *(F.sum(t * rate * a) for a in pull),
+                            *(F.sum(bent * a * b) for a in pull for b in pull)).first()
+        found = np.array([x or 0.0 for x in row], dtype=float)
+        return found[0], found[1], found[2:n + 2], found[n + 2:].reshape(n, n)
+
+    _, tokens, once, overlap = sums(None) if n else (0.0, 0.0, share, share)
+    if not tokens:
+        return Rates([], 1.0, [])
+    supply, top = once + shift * tokens, share.argmax()
+    goal = np.zeros(n) if keep_all else share * epochs * supply[top] / share[top]
+    inverse = lambda matrix: np.linalg.pinv(matrix, rcond=1e-10, hermitian=True)
+    # A trace of the overlap keeps the minimum finite where no rates meet the targets.
+    trace = 1e-6 * overlap
+    height = lambda at, value: value - goal @ at + at @ trace @ at / 2
+    factors = inverse(overlap) @ (goal - least * once)
+    value, total, reached, curvature = sums(factors)
+    while missed := np.abs(reached - goal).max() > tolerance * total:
+        slope = reached - goal + trace @ factors
+        step = -inverse(curvature + trace) @ slope
+        if -slope @ step <= 1e-12 * tokens:
+            break
+        ahead = sums(factors + step)
+        while not (lower := height(factors + step, ahead[0]) < height(factors, value)) and np.abs(step).max() > 1e-9:
+            step = step / 2
+            ahead = sums(factors + step)
+        if not lower:
+            break
+        factors, (value, total, reached, curvature) = factors + step, ahead
+    read = reached + shift * total
+    if missed:
+        warnings.warn(f"reading rates miss the target shares {share.round(4).tolist()}; the nearest reached are {(read / total).round(4).tolist()}")
+    more = max(1.0, epochs * supply[top] / read[top]) if keep_all else 1.0
+    return Rates((more * (least + factors - factors @ shift)).tolist(), more * least, (read / total).tolist())
 
 
 def copies(rate: Column, key: Column, seed: int = 0) -> Column:

@@ -71,6 +71,23 @@ def test_rates_meet_the_targets(spark):
     assert abs(a - b) < 0.01 * (a + b) and least >= 0
 
 
+def test_rates_from_weak_posteriors(spark):
+    rng, targets = np.random.default_rng(5), [0.9, 0.05, 0.05]
+
+    def reached(spread, **options):
+        rows = [(int(t), p.tolist()) for t, p in zip(rng.integers(1, 200, 3000), rng.dirichlet(spread, 3000))]
+        df = spark.createDataFrame(rows, "_tokens int, _posterior array<double>").cache()
+        rate = source_mixing.fit_rates(df, targets, **options).column()
+        *read, least = df.select(*(F.sum(rate * F.col("_tokens") * F.col("_posterior")[k]) for k in range(3)), F.min(rate)).first()
+        return np.array(read) / sum(read), least
+
+    assert np.abs(reached([3, 1, 1])[0] - targets).max() < 1e-3
+    shares, least = reached([3, 1, 1], keep_all=True)
+    assert np.abs(shares - targets).max() < 1e-3 and least >= 1
+    with pytest.warns(UserWarning, match="miss the target shares"):
+        reached([60, 30, 30])
+
+
 @pytest.mark.parametrize("n_documents, n_labels", [(0, 1000), (50, 0)])
 def test_corpus_without_labelled_documents(spark, n_documents, n_labels):
     folder = tempfile.mkdtemp(prefix="unlabelled-", dir="/tmp")
