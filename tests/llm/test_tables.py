@@ -88,6 +88,12 @@ def test_rates_from_weak_posteriors(spark):
         reached([60, 30, 30])
 
 
+def test_mixing_loses_no_document(spark):
+    documents = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet")
+    mixed = corpus_pipeline.mix_kinds(spark, documents, data_dir("sf0.01"))
+    assert documents.join(mixed, "doc_id", "left_anti").count() == 0
+
+
 @pytest.mark.parametrize("n_documents, n_labels", [(0, 1000), (50, 0)])
 def test_corpus_without_labelled_documents(spark, n_documents, n_labels):
     folder = tempfile.mkdtemp(prefix="unlabelled-", dir="/tmp")
