@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.llm import boosted_quality, rule_ensemble, source_mixing
+from eventflow.llm.hard_negatives import mine_hard_negatives
+from eventflow.llm.lexical_search import rank_texts
 from eventflow.llm.ngram_join import similar_texts
+from eventflow.llm.passage_dedup import remove_repeats
 from eventflow.llm.piece_lattice import PieceModel, decode_pieces, encode_pieces
 from eventflow.llm.sharding import interleave
 from eventflow.llm.statistics import with_statistics
@@ -119,3 +122,25 @@ def ruled_documents(spark: SparkSession, folder: str) -> DataFrame:
     return described.withColumn("score", score).select(
         "doc_id", *(f"statistics.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
         boosted_quality.base_failed("statistics").alias("base_failed"), boosted_quality.kept("statistics", F.col("score")).alias("kept"), "score")
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Near embeddings of other labels for a fiftieth of the rows and the positives of each; a seventh of the labels moves on by one."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, folder, "embeddings").withColumn("label", label)
+    return mine_hard_negatives(rows, "vec_id", "embedding", "label", F.col("vec_id") % 50 == 0)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find leaked or related text."""
+    found = rank_texts(read_table(spark, folder, "documents"), "doc_id", "text", read_table(spark, folder, "benchmark"), "item_id", "text")
+    return found.select(F.col("query").alias("item_id"), "rank", F.col("key").alias("doc_id"), "score")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 400-byte passages that also stand elsewhere."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    cleaned = remove_repeats(documents.withColumn("n_bytes", size), "doc_id", "text", 400)
+    return cleaned.select("doc_id", "n_bytes", "cleaned.n_removed", F.size("cleaned.spans").cast("long").alias("n_spans"),
+                          F.sha2("cleaned.kept", 256).alias("kept_sha256"))

@@ -25,7 +25,7 @@ SYMBOL = np.zeros(256, dtype=bool)
 SYMBOL[np.frombuffer(b"#*$%&|<>", dtype=np.uint8)] = True
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_STEP = np.uint64(0xD1342543DE82EF95)
+STEP = np.uint64(0xD1342543DE82EF95)
 
 
 def mix64(x: np.ndarray) -> np.ndarray:
@@ -35,19 +35,19 @@ def mix64(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-_BYTES = mix64(np.arange(1, 257, dtype=np.uint64) * _GOLDEN)
-WORD_BYTES = np.where(SPACE, np.uint64(0), _BYTES)
+BYTE_HASHES = mix64(np.arange(1, 257, dtype=np.uint64) * _GOLDEN)
+WORD_BYTES = np.where(SPACE, np.uint64(0), BYTE_HASHES)
 FOLDED_BYTES = WORD_BYTES.copy()
 FOLDED_BYTES[65:91] = WORD_BYTES[97:123]
-LINE_BYTES = _BYTES.copy()
+LINE_BYTES = BYTE_HASHES.copy()
 LINE_BYTES[10] = 0
-_POWERS = np.cumprod(np.full(1 << 12, _STEP))
+_POWERS = np.cumprod(np.full(1 << 12, STEP))
 
 
 def powers(n: int) -> np.ndarray:
     global _POWERS
     if n > len(_POWERS):
-        _POWERS = np.cumprod(np.full(1 << int(n - 1).bit_length(), _STEP))
+        _POWERS = np.cumprod(np.full(1 << int(n - 1).bit_length(), STEP))
     return _POWERS
 
 
@@ -103,10 +103,10 @@ def repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return twice, later
 
 
-def chunks(column: pa.Array) -> Iterator[tuple[int, int, Texts]]:
-    """The column in chunks: first row, row after the last, and their texts (null counts as empty)."""
+def byte_chunks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """The column in chunks: first row, row after the last, the bytes of their texts and the bounds of each (null counts as empty)."""
     if column.null_count:
-        column = column.fill_null(b"" if pa.types.is_binary(column.type) else "")
+        column = column.fill_null(b"" if pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type) else "")
     column = column.cast(pa.large_binary())
     _, offsets, data = column.buffers()
     bounds = np.frombuffer(offsets, dtype=np.int64)[column.offset:column.offset + len(column) + 1]
@@ -114,10 +114,19 @@ def chunks(column: pa.Array) -> Iterator[tuple[int, int, Texts]]:
     low = 0
     while low < len(column):
         high = max(low + 1, int(np.searchsorted(bounds, bounds[low] + CHUNK_BYTES, side="right")) - 1)
-        yield low, high, Texts(data[bounds[low]:bounds[high]], bounds[low:high + 1] - bounds[low])
+        yield low, high, data[bounds[low]:bounds[high]], bounds[low:high + 1] - bounds[low]
         low = high
 
 
+def chunks(column: pa.Array, recode: np.ndarray | None = None) -> Iterator[tuple[int, int, Texts]]:
+    """The column in chunks: first row, row after the last, and their texts.
+
+    With ``recode``, a table of 256 bytes, each byte is replaced before words are looked for.
+    """
+    for low, high, data, bounds in byte_chunks(column):
+        yield low, high, Texts(data if recode is None else recode[data], bounds)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, or the first of name_1, name_2, ... that is no column of ``df`` (in any case)."""
     taken, n, out = {c.lower() for c in df.columns}, 0, name
