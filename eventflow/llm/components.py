@@ -2,37 +2,59 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.session import materialize
+from eventflow.session import materialize, ship_package
+
+
+def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every node but the smallest of each component of some edges, and that smallest node."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b, least = ends[:len(a)], ends[len(a):], np.arange(len(nodes))
+    while len(a):
+        left, right = least[a], least[b]
+        open_ = left != right
+        a, b, left, right = a[open_], b[open_], left[open_], right[open_]
+        np.minimum.at(least, np.maximum(left, right), np.minimum(left, right))
+        while (least[least] != least).any():
+            least = least[least]
+    rest = np.flatnonzero(least != np.arange(len(nodes)))
+    return nodes[rest], nodes[least[rest]]
+
 
+def shrink(edges: DataFrame) -> DataFrame:
+    """The edges (a, b) of each partition as stars: fewer edges than nodes, each node linked to its smallest."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        a = b = np.zeros(0, dtype=np.int64)
+        for batch in batches:
+            a, b = stars(*(np.concatenate([x, batch.column(i).to_numpy()]) for i, x in enumerate((a, b))))
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
-def _to_least(edges: DataFrame, least: DataFrame) -> DataFrame:
-    """Link every neighbour of a node, and the node, to the least of them."""
-    own = least.select(F.col("a").alias("b"), F.col("least").alias("a"))
-    return edges.join(least, "a").select("b", F.col("least").alias("a")).unionByName(own).where("a < b")
+    return edges.mapInArrow(run, "a long, b long")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, component) for every node of ``edges`` (a, b), the component being its smallest node.
+    """(node, component) for every node with an edge to another, the component being its smallest node.
 
-    Alternates two steps until nothing changes: all neighbours above a node,
-    then all below it, are linked to the least one around it. Each step is a
-    grouped minimum and a join with one row per node, so no task needs all
-    neighbours of a node; a logarithmic number of rounds is usual.
+    ``edges`` has the columns a and b, both long. Each round deals the edges out by
+    their greater node, joins what meets in a partition to stars, and lets nodes
+    skip to the parents of their parents, until nothing changes. A node brings at
+    most one edge from each partition, so no task needs all neighbours of one.
     """
-    now = materialize(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct())
-    before = None
+    ship_package(edges.sparkSession)
+    now, before = shrink(edges.select("a", "b").where("a != b")), None
     while True:
-        state = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        met = materialize(shrink(now.repartition("a")))
+        state = met.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before or not state[0]:
             break
         before = state
-        both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-        upper = _to_least(now, least).distinct()
-        lower = upper.select(F.col("b").alias("a"), F.col("a").alias("b"))
-        now = materialize(_to_least(lower, lower.groupBy("a").agg(F.min("b").alias("least"))).distinct())
-    roots = now.select(F.col("a").alias("node")).distinct()
-    return now.select(F.col("b").alias("node"), F.col("a").alias("component")).unionByName(roots.withColumn("component", F.col("node")))
+        parents = met.select(F.col("a").alias("b"), F.col("b").alias("parent"))
+        now = met.join(parents, "b", "left").select("a", F.coalesce("parent", "b").alias("b"))
+    return met.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        met.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

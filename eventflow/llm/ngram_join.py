@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
@@ -29,10 +29,11 @@ GRAM_CELLS, WORD_CELLS = 1 << 20, 1 << 17
 SLICES = 72
 #: An n-gram that more texts have among their rarest joins them in one candidate group, without a look at each pair.
 FEW = 32
-#: Up to so many rows of keys and block numbers are broadcast; beyond, the join shuffles.
+#: Up to so many rows of keys and block numbers are broadcast, so that texts need not move; beyond, the join shuffles.
 MAX_BROADCAST = 1_000_000
-#: Texts in a block of the matrix.
-BLOCK = 1024
+#: N-grams in a block of the matrix; a text counts as if it had ``LEAST_SIZE`` at least, so a block has 1024 texts at most.
+LEAST_SIZE = 512
+BLOCK = 1024 * LEAST_SIZE
 
 
 def text_sets(texts: Texts, width: int, word_levels: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -180,7 +181,8 @@ def similar_texts(df: DataFrame, key: str, text: str, width: int, percent: int)
 
     Texts with equal sets count as one. The others meet in candidate groups,
     the components of texts that share enough rare n-grams, formed anew by what is
-    rare among the candidates alone. Groups that stay above ``BLOCK`` texts are cut into blocks by size, and each pair of blocks whose sizes are near enough is
+    rare among the candidates alone. Groups that stay above ``BLOCK`` n-grams are cut
+    into blocks by size, and each pair of blocks whose sizes are near enough is
     one product. No pair leaves its block unless it joins groups.
     """
     spark = df.sparkSession
@@ -207,8 +209,9 @@ def candidate_pairs(classes: DataFrame, percent: int) -> DataFrame:
     stays only if the shared rare n-grams plus all that may follow them reach
     the overlap that the two sizes ask for. Where many do, all are tied to one.
     """
-    postings = classes.select("hash", F.explode("rare").alias("gram")).repartition("gram")
-    shared = postings.groupBy("gram").agg(F.min("hash").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    postings = classes.select("hash", F.explode("rare").alias("gram"))
+    # Counted and written first, so that a frequent n-gram can be split between the tasks of the join.
+    shared = materialize(postings.groupBy("gram").agg(F.min("hash").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"))
     met = materialize(postings.join(shared, "gram"))
     many = met.where((F.col("n") > FEW) & (F.col("hash") != F.col("first"))).select(F.col("first").alias("a"), F.col("hash").alias("b"))
     few = met.where(F.col("n") <= FEW).join(classes.select("hash", "size", F.element_at("rare", -1).alias("last")), "hash")
@@ -232,8 +235,13 @@ def texts_of(df: DataFrame, groups: DataFrame) -> DataFrame:
     return df.join(F.broadcast(keys) if groups.count() <= MAX_BROADCAST else keys, "key")
 
 
+def weight() -> Column:
+    """What a text takes up of a block."""
+    return F.greatest("size", F.lit(LEAST_SIZE))
+
+
 def split_groups(df: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
-    """``groups`` formed anew, and those above ``BLOCK`` texts again for as long as that frees a tenth of their texts.
+    """``groups`` formed anew, and those above ``BLOCK`` again for as long as that frees a tenth of their texts.
 
     An n-gram that is rare among all texts can be frequent among candidates and
     hold them together. Any order of n-grams finds every link, so candidates are
@@ -246,7 +254,7 @@ def split_groups(df: DataFrame, groups: DataFrame, width: int, percent: int) ->
         described = describe_sets(texts, "text", "set", width, percent, cell_counts(texts, "text", width), ["key"])
         classes = described.select("key", "set.*").join(crowded.select("key", "hash"), ["key", "hash"]).dropDuplicates(["hash"])
         formed = candidate_groups(materialize(classes), percent)
-        large = formed.groupBy("group").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > BLOCK).select("group")
+        large = formed.groupBy("group").agg(F.sum(weight()).alias("weight")).where(F.col("weight") > BLOCK).select("group")
         settled = settled.unionByName(formed.join(large, "group", "left_anti"))
         crowded, before = materialize(formed.join(large, "group")), n
         n = crowded.count()
@@ -255,12 +263,12 @@ def split_groups(df: DataFrame, groups: DataFrame, width: int, percent: int) ->
 
 def candidate_links(df: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (a, b) between set hashes, from the block products of the candidate ``groups`` (hash, group, key, size)."""
-    sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("members"))
-    small = sizes.where(F.col("members") <= BLOCK)
-    bins = max(1, -(-(small.agg(F.sum("members")).first()[0] or 0) // BLOCK))
+    sizes = groups.groupBy("group").agg(F.sum(weight()).alias("weight"))
+    small = sizes.where(F.col("weight") <= BLOCK)
+    bins = max(1, -(-(small.agg(F.sum("weight")).first()[0] or 0) // BLOCK))
     packed = groups.join(small, "group").select("hash", "key", F.pmod(F.xxhash64("group"), F.lit(bins)).alias("group"),
                                                 F.lit(-1).alias("i"), F.lit(-1).alias("j"))
-    large = sizes.where(F.col("members") > BLOCK)
+    large = sizes.where(F.col("weight") > BLOCK)
     cut = size_blocks(groups.join(large, "group"), percent)
     placed = materialize(packed.unionByName(cut))
     placed = F.broadcast(placed) if placed.count() <= MAX_BROADCAST else placed
@@ -284,7 +292,7 @@ def candidate_links(df: DataFrame, groups: DataFrame, width: int, percent: int)
 def size_blocks(members: DataFrame, percent: int) -> DataFrame:
     """The members of large groups in blocks of like size, one row for each pair of blocks that a member takes part in."""
     ranked = with_rank(members.select("group", "hash", "key", "size"), [F.col("size"), F.col("hash")], "rank", within="group") \
-        .withColumn("block", F.floor(F.col("rank") * 2 / BLOCK).cast("int"))
+        .withColumn("block", F.floor(F.col("rank") * weight() * 2 / BLOCK).cast("int"))
     bounds = ranked.groupBy("group", "block").agg(F.min("size").alias("low"), F.max("size").alias("high"))
     other = bounds.select(F.col("group").alias("g"), F.col("block").alias("j"), F.col("low").alias("from"))
     pairs = bounds.join(other, (F.col("group") == F.col("g")) & (F.col("block") <= F.col("j")) &

@@ -4,7 +4,8 @@ A text is covered by windows of the minimum length. Each window has an anchor,
 the one of its short strings with the least hash, so equal windows have equal
 anchors. Neighbouring windows with one anchor form a segment. Segments whose
 anchor occurs once cannot repeat; the others meet by anchor in blocks of bounded
-size, in which a Burrows-Wheeler transform finds the strings that repeat.
+size, in which a Burrows-Wheeler transform finds the strings that repeat. Where
+too many differ around one anchor, they are cut anew by longer anchors.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
@@ -24,10 +25,8 @@ from eventflow.session import materialize, ship_package
 
 #: Windows that are looked at together.
 PIECE = 1 << 18
-#: Bytes of segments that one transform takes, about.
+#: Bytes of segments that one transform takes, about; with more of them around one anchor, they need longer anchors.
 BLOCK_BYTES = 1 << 20
-#: An anchor with more bytes of different segments is not put in one block; its windows are counted one by one.
-CROWDED_BYTES = 1 << 19
 #: A text is known by two hashes of its key and itself.
 ROW = ["row_a", "row_b"]
 
@@ -57,9 +56,8 @@ def least_in_windows(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n - width + 1], ahead[width - 1:n])
 
 
-def segments(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """First window, window after the last, anchor and content hash of each segment of some texts."""
-    gram = -(-length // 4)
+def segments(data: np.ndarray, bounds: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
+    """First window, window after the last, anchor (of ``gram`` bytes) and content hash of each segment of some texts."""
     inside = np.zeros(len(data) + 1, dtype=np.int8)
     long = np.flatnonzero(np.diff(bounds) >= length)
     np.add.at(inside, bounds[long], 1)
@@ -84,12 +82,12 @@ def segments(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndar
     return tuple(np.concatenate(x) for x in zip(empty, *out))
 
 
-def find_segments(texts: DataFrame, length: int) -> DataFrame:
+def find_segments(texts: DataFrame, length: int, gram: int) -> DataFrame:
     """(row_a, row_b, start, end, anchor, content) of every segment."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, _, data, bounds in byte_chunks(batch.column(2)):
-                first, end, anchor, content = segments(data, bounds, length)
+                first, end, anchor, content = segments(data, bounds, length, gram)
                 text = np.searchsorted(bounds, first, side="right") - 1
                 rows = pa.array(text + low)
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), pa.array(first - bounds[text]), pa.array(end - bounds[text]),
@@ -116,44 +114,33 @@ def repeats_in_blocks(pieces: DataFrame, length: int) -> DataFrame:
     return pieces.groupBy("block").applyInPandas(search, "anchor long, content long, first long, last long")
 
 
-def repeats_one_by_one(pieces: DataFrame, length: int) -> DataFrame:
-    """The same for segments of crowded anchors, by counting each of their windows."""
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low, _, data, bounds in byte_chunks(batch.column(3)):
-                n = np.diff(bounds) - length + 1
-                place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-                at = place + np.repeat(bounds[:-1], n)
-                own = batch.take(pa.array(np.repeat(np.arange(low, low + len(n)), n)))
-                yield pa.RecordBatch.from_arrays([*own.columns[:3], pa.array(place), pa.array(span_hash(rolling(data), at, at + length).view(np.int64))],
-                                                 names=["anchor", "content", "n", "first", "window"])
-
-    each = pieces.select("anchor", "content", "n", "bytes").mapInArrow(windows, "anchor long, content long, n long, first long, window long")
-    many = each.groupBy("anchor", "window").agg(F.sum("n").alias("n")).where("n > 1").select("anchor", "window")
-    place = F.row_number().over(Window.partitionBy("anchor", "content").orderBy("first"))
-    return each.join(many, ["anchor", "window"]).withColumn("run", F.col("first") - place).groupBy("anchor", "content", "run") \
-        .agg(F.min("first").alias("first"), (F.max("first") + 1).alias("last")).drop("run")
-
-
-def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
-    """(row_a, row_b, spans): for each text with repeats, the ranges of places where a repeated window starts."""
-    all_segments = find_segments(texts, length)
-    shared = all_segments.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    found = materialize(all_segments.join(shared, "anchor"))
-    kinds = materialize(found.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*ROW, "start", "end")).alias("at")).select("anchor", "content", "n", "at.*"))
-    size = F.col("end") - F.col("start") + length - 1
-    anchors = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.sum(size).alias("size"))
+def repeated_windows(texts: DataFrame, length: int, slack: int) -> DataFrame:
+    """(row_a, row_b, first, last): ranges of places where a window starts that repeats, for texts (row_a, row_b, text).
+
+    Anchors are ``slack`` bytes shorter than a window. Without slack a window is its own anchor, so nothing can crowd.
+    """
+    every = find_segments(texts, length, length - slack)
+    # What is joined below is written first, so a frequent anchor can be split between tasks.
+    shared = materialize(every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"))
+    found = materialize(every.join(shared, "anchor"))
+    kinds = materialize(found.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*ROW, "start", "end")).alias("at"))
+                        .select("anchor", "content", "n", "at.*", (F.col("at.end") - F.col("at.start") + length - 1).alias("size")))
+    anchors = materialize(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.sum("size").alias("all_bytes")))
+    end = (F.col("size") - length + 1).alias("last")
     # An anchor with one kind of segment has nothing to compare: the copies are equal from end to end.
-    equal = kinds.join(anchors.where("kinds = 1").select("anchor"), "anchor").select("anchor", "content", F.lit(0).cast("long").alias("first"), (F.col("end") - F.col("start")).alias("last"))
-    compared = kinds.join(anchors.where("kinds > 1"), "anchor")
-    total = anchors.where(f"kinds > 1 and size <= {CROWDED_BYTES}").agg(F.sum("size")).first()[0] or 0
-    blocks = max(1, -(-total // BLOCK_BYTES))
-    pieces = materialize(texts.join(compared, ROW).select("anchor", "content", "n", (F.col("size") > CROWDED_BYTES).alias("crowded"),
-                                                          F.substring(F.col("text").cast("binary"), (F.col("start") + 1).cast("int"), size.cast("int")).alias("bytes")))
-    apart = pieces.where("not crowded").withColumn("block", F.pmod(F.xxhash64("anchor"), F.lit(blocks)))
-    repeats = equal.unionByName(repeats_in_blocks(apart, length)).unionByName(repeats_one_by_one(pieces.where("crowded"), length))
-    return found.join(repeats, ["anchor", "content"]).groupBy(*ROW) \
-        .agg(F.collect_set(F.struct((F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last"))).alias("spans"))
+    repeats = kinds.join(anchors.where("kinds = 1"), "anchor").select("anchor", "content", F.lit(0).cast("long").alias("first"), end)
+    pieces = materialize(texts.join(kinds.join(anchors.where("kinds > 1"), "anchor"), ROW).select(
+        "anchor", "content", "n", "size", "all_bytes", F.substring("text", (F.col("start") + 1).cast("int"), F.col("size").cast("int")).alias("bytes")))
+    crowded = F.col("all_bytes") > BLOCK_BYTES
+    compared, left = pieces.agg(F.sum(F.when(~crowded, F.col("size"))), F.count_if(crowded)).first()
+    blocks = max(1, -(-(compared or 0) // BLOCK_BYTES))
+    repeats = repeats.unionByName(repeats_in_blocks(pieces.where(~crowded).withColumn("block", F.pmod(F.xxhash64("anchor"), F.lit(blocks))), length))
+    if left:
+        rest = pieces.where(crowded)
+        again = repeated_windows(rest.select(F.col("anchor").alias("row_a"), F.col("content").alias("row_b"), F.col("bytes").alias("text")), length, slack // 4)
+        repeats = repeats.unionByName(again.select(F.col("row_a").alias("anchor"), F.col("row_b").alias("content"), "first", "last")) \
+            .unionByName(rest.where("n > 1").select("anchor", "content", F.lit(0).cast("long").alias("first"), end))
+    return found.join(repeats, ["anchor", "content"]).select(*ROW, (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last"))
 
 
 def remove_repeats(df: DataFrame, key: str, text: str, length: int, into: str = "cleaned") -> DataFrame:
@@ -170,24 +157,24 @@ def remove_repeats(df: DataFrame, key: str, text: str, length: int, into: str =
     for one named ``into``, which is replaced.
     """
     ship_package(df.sparkSession)
-    row, spans, data = (free_name(df, name) for name in ("_row", "_spans", "_data"))
-    content = F.col(f"`{text}`").cast("binary")
-    known = {"row_a": F.xxhash64(F.col(f"`{key}`"), content), "row_b": F.xxhash64(content, F.col(f"`{key}`"))}
-    found = repeated_windows(df.select(*(c.alias(n) for n, c in known.items()), content.alias("text")), length)
-    found = found.select(F.struct("row_a", "row_b").alias(row), F.col("spans").alias(spans))
+    row, spans = free_name(df, "_row"), free_name(df, "_spans")
+    content, name = F.col(f"`{text}`").cast("binary"), F.col(f"`{key}`")
+    known = [F.xxhash64(name, content).alias("row_a"), F.xxhash64(content, name).alias("row_b")]
+    found = repeated_windows(df.select(*known, content.alias("text")), length, length * 3 // 4).groupBy(*ROW) \
+        .agg(F.collect_set(F.struct("first", "last")).alias(spans)).select(F.struct(*ROW).alias(row), spans)
+    joined = df.withColumn(row, F.struct(*known)).join(found, row, "left").select(*(F.col(f"`{c}`") for c in df.columns), spans)
     kept = [c for c in df.columns if c.lower() != into.lower()]
-    joined = df.select(*(F.col(f"`{c}`") for c in kept), content.alias(data), F.struct(*(c.alias(n) for n, c in known.items())).alias(row)) \
-        .join(found, row, "left").drop(row)
+    order, at = [df.columns.index(c) for c in kept], df.columns.index(text)
     span = ArrayType(StructType([StructField("start", LongType()), StructField("end", LongType())]))
     fields = StructType([StructField("kept", BinaryType()), StructField("n_removed", LongType()), StructField("spans", span)])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high, data, bounds in byte_chunks(batch.column(len(kept))):
+            for low, high, data, bounds in byte_chunks(batch.column(at)):
                 part = batch.slice(low, high - low)
-                yield pa.RecordBatch.from_arrays([*part.columns[:len(kept)], without_spans(data, bounds, part.column(len(kept) + 1), length)], names=[*kept, into])
+                yield pa.RecordBatch.from_arrays([*(part.column(i) for i in order), without_spans(data, bounds, part.column(len(part.columns) - 1), length)], names=[*kept, into])
 
-    return joined.mapInArrow(cut, StructType([*(joined.schema[c] for c in kept), StructField(into, fields)]))
+    return joined.mapInArrow(cut, StructType([*(df.schema[c] for c in kept), StructField(into, fields)]))
 
 
 def without_spans(data: np.ndarray, bounds: np.ndarray, spans: pa.Array, length: int) -> pa.Array:

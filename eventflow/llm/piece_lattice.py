@@ -9,6 +9,7 @@ chunk, and the draws of all words run side by side.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -25,7 +26,9 @@ from eventflow.session import ship_package
 
 SPACE, MARK = 0x20, 0x2581  # pieces write a space as the mark
 OWN_MARK = 0x110000  # the mark as a character of the text, which only bytes can spell
-CHUNK_CHARS = 1 << 17
+CHUNK_CHARS = 1 << 16
+#: Where a long text can be cut: at the first space before a word.
+WORD_START = re.compile("(?<! ) ")
 CELLS = 1 << 18
 _CHAR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -178,11 +181,20 @@ def lattice(model: PieceModel, chars: np.ndarray, place: np.ndarray, spread: flo
     return Lattice(first[node], bound, length, ids)
 
 
-def sample_pieces(model: PieceModel, texts: list[str], keys: np.ndarray, spread: float) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts one after another, and how many each text has. ``keys`` seed the draws."""
-    lengths = np.array([len(t) + 1 if t else 0 for t in texts])
-    joined = "".join(" " + t for t in texts if t)
-    chars = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).copy()
+def parts_of(text: str) -> Iterator[tuple[int, str]]:
+    """The text after a space, cut before words into parts of about ``CHUNK_CHARS``, each with its place."""
+    text, low = " " + text if text else "", 0
+    while low < len(text):
+        cut = WORD_START.search(text, low + CHUNK_CHARS) if len(text) > low + CHUNK_CHARS else None
+        high = cut.start() if cut else len(text)
+        yield low, text[low:high]
+        low = high
+
+
+def sample_pieces(model: PieceModel, parts: list[str], places: np.ndarray, keys: np.ndarray, spread: float) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all parts one after another, and how many each has. The keys and places of the parts seed the draws."""
+    lengths = np.array([len(t) for t in parts], dtype=np.int64)
+    chars = np.frombuffer("".join(parts).encode("utf-32-le", "surrogatepass"), dtype=np.uint32).copy()
     if not len(chars):
         return np.zeros(0, dtype=np.int32), lengths
     chars[chars == MARK] = OWN_MARK
@@ -204,7 +216,7 @@ def sample_pieces(model: PieceModel, texts: list[str], keys: np.ndarray, spread:
     base, seed = word_starts[word], mix64(keys.astype(np.int64).view(np.uint64)[text] + np.uint64(1))
     drawn = np.full(len(chars), -2, dtype=np.int32)
     while len(at):
-        draw = mix64(seed ^ mix64((end - bounds[text]).astype(np.uint64) * _CHAR)) >> np.uint64(11)
+        draw = mix64(seed ^ mix64((end - bounds[text] + places[text]).astype(np.uint64) * _CHAR)) >> np.uint64(11)
         piece, draw = ways.first[at], draw * 2.0 ** -53
         beyond = np.flatnonzero(ways.bound[piece] <= draw)
         while len(beyond):
@@ -247,17 +259,27 @@ def encode_pieces(df: DataFrame, key: str, text: str, model: PieceModel, into: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column, seeds = batch.column(len(names)), batch.column(len(names) + 1).to_numpy(zero_copy_only=False)
-            low, held, texts = 0, 0, []
+            counts, low, held, parts, found = np.zeros(len(column), dtype=np.int64), 0, 0, [], []
             for i, value in enumerate(column):
-                texts.append((value.as_py() or b"").decode("utf-8", "surrogateescape"))
-                held += len(texts[-1])
-                if held > CHUNK_CHARS or i == len(column) - 1:
-                    ids, counts = sample_pieces(shared.value, texts, seeds[low:i + 1], spread)
-                    ends = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
-                    part = batch.slice(low, i + 1 - low)
-                    found = pa.ListArray.from_arrays(ends, pa.array(ids, pa.int32()), mask=part.column(len(names)).is_null())
-                    yield pa.RecordBatch.from_arrays([*part.columns[:len(names)], found], names=[*names, into])
-                    low, held, texts = i + 1, 0, []
+                for place, part in parts_of((value.as_py() or b"").decode("utf-8", "surrogateescape")):
+                    parts.append((i, place, part))
+                    held += len(part)
+                    if held >= CHUNK_CHARS:
+                        found.append(encode(parts, seeds, counts))
+                        held, parts = 0, []
+                if i == len(column) - 1 or found and not parts:
+                    found.append(encode(parts, seeds, counts))
+                    ends = pa.array(np.concatenate([[0], np.cumsum(counts[low:i + 1])]).astype(np.int32))
+                    own = batch.slice(low, i + 1 - low)
+                    pieces = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(found), pa.int32()), mask=own.column(len(names)).is_null())
+                    yield pa.RecordBatch.from_arrays([*own.columns[:len(names)], pieces], names=[*names, into])
+                    low, held, parts, found = i + 1, 0, [], []
+
+    def encode(parts: list[tuple[int, int, str]], seeds: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        rows, places = (np.array([p[k] for p in parts], dtype=np.int64) for k in (0, 1))
+        ids, n = sample_pieces(shared.value, [p[2] for p in parts], places, seeds[rows], spread)
+        np.add.at(counts, rows, n)
+        return ids
 
     schema = StructType([*df.schema.fields, StructField(into, ArrayType(IntegerType()))])
     seed, spelled = free_name(df, "seed"), free_name(df, "spelled")

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructField, StructType
 
 from eventflow.session import ship_package
 
-CHUNK_BYTES = 1 << 19
+CHUNK_BYTES = 1 << 18
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
