@@ -97,6 +97,18 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/eventflow/{purpose}-{uuid.uuid4().hex}"
 
 
+def store(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet under the shared root and continue from the files.
+
+    Where results are joined round after round, this is better than
+    :func:`materialize`: a checkpoint keeps the estimated size of its plan, and
+    estimates multiply with every join, while files show their true size.
+    """
+    path = new_work_dir(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` ran to its end."""
     marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
