@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.session import materialize, ship_package
+from eventflow.session import ship_package, store
 
 
 def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -49,7 +49,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ship_package(edges.sparkSession)
     now, before = shrink(edges.select("a", "b").where("a != b")), None
     while True:
-        met = materialize(shrink(now.repartition("a")))
+        met = store(shrink(now.repartition("a")))
         state = met.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before or not state[0]:
             break

@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from eventflow.llm.components import connected_components
 from eventflow.llm.ranking import with_rank
 from eventflow.llm.textscan import Texts, chunks, mix64, powers, scan_texts
-from eventflow.session import materialize, ship_package
+from eventflow.session import ship_package, store
 
 #: Cells of the tables that estimate how frequent an n-gram or a word is.
 GRAM_CELLS, WORD_CELLS = 1 << 20, 1 << 17
@@ -30,7 +30,7 @@ SLICES = 72
 #: An n-gram that more texts have among their rarest joins them in one candidate group, without a look at each pair.
 FEW = 32
 #: Up to so many rows of keys and block numbers are broadcast, so that texts need not move; beyond, the join shuffles.
-MAX_BROADCAST = 1_000_000
+MAX_BROADCAST = 500_000
 #: N-grams in a block of the matrix; a text counts as if it had ``LEAST_SIZE`` at least, so a block has 1024 texts at most.
 LEAST_SIZE = 512
 BLOCK = 1024 * LEAST_SIZE
@@ -188,9 +188,9 @@ def similar_texts(df: DataFrame, key: str, text: str, width: int, percent: int)
     spark = df.sparkSession
     slim = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
     described = describe_sets(slim, "text", "set", width, percent, cell_counts(slim, "text", width), ["key"])
-    rows = materialize(described.select("key", "set.*"))
+    rows = store(described.select("key", "set.*"))
     worded = rows.where("size > 0 and key is not null")
-    classes = materialize(worded.groupBy("hash", "size").agg(F.min(F.struct("key", "rare")).alias("of"))
+    classes = store(worded.groupBy("hash", "size").agg(F.min(F.struct("key", "rare")).alias("of"))
                           .select("hash", F.col("of.key").alias("key"), "size", F.col("of.rare").alias("rare")))
     groups = split_groups(slim, candidate_groups(classes, percent), width, percent)
     links = candidate_links(slim, groups, width, percent)
@@ -211,8 +211,8 @@ def candidate_pairs(classes: DataFrame, percent: int) -> DataFrame:
     """
     postings = classes.select("hash", F.explode("rare").alias("gram"))
     # Counted and written first, so that a frequent n-gram can be split between the tasks of the join.
-    shared = materialize(postings.groupBy("gram").agg(F.min("hash").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"))
-    met = materialize(postings.join(shared, "gram"))
+    shared = store(postings.groupBy("gram").agg(F.min("hash").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"))
+    met = store(postings.join(shared, "gram"))
     many = met.where((F.col("n") > FEW) & (F.col("hash") != F.col("first"))).select(F.col("first").alias("a"), F.col("hash").alias("b"))
     few = met.where(F.col("n") <= FEW).join(classes.select("hash", "size", F.element_at("rare", -1).alias("last")), "hash")
     left, right = (few.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in ("hash", "size", "last"))) for side in "ab")
@@ -226,7 +226,7 @@ def candidate_pairs(classes: DataFrame, percent: int) -> DataFrame:
 def candidate_groups(classes: DataFrame, percent: int) -> DataFrame:
     """The texts that may link with another (hash, group, key, size); all that may link are in one group."""
     groups = connected_components(candidate_pairs(classes, percent)).select(F.col("node").alias("hash"), F.col("component").alias("group"))
-    return materialize(groups.join(classes.select("hash", "key", "size"), "hash"))
+    return store(groups.join(classes.select("hash", "key", "size"), "hash"))
 
 
 def texts_of(df: DataFrame, groups: DataFrame) -> DataFrame:
@@ -253,12 +253,12 @@ def split_groups(df: DataFrame, groups: DataFrame, width: int, percent: int) ->
         texts = texts_of(df, crowded)
         described = describe_sets(texts, "text", "set", width, percent, cell_counts(texts, "text", width), ["key"])
         classes = described.select("key", "set.*").join(crowded.select("key", "hash"), ["key", "hash"]).dropDuplicates(["hash"])
-        formed = candidate_groups(materialize(classes), percent)
+        formed = candidate_groups(store(classes), percent)
         large = formed.groupBy("group").agg(F.sum(weight()).alias("weight")).where(F.col("weight") > BLOCK).select("group")
         settled = settled.unionByName(formed.join(large, "group", "left_anti"))
-        crowded, before = materialize(formed.join(large, "group")), n
+        crowded, before = store(formed.join(large, "group")), n
         n = crowded.count()
-    return materialize(settled.unionByName(crowded))
+    return store(settled.unionByName(crowded))
 
 
 def candidate_links(df: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
@@ -266,11 +266,9 @@ def candidate_links(df: DataFrame, groups: DataFrame, width: int, percent: int)
     sizes = groups.groupBy("group").agg(F.sum(weight()).alias("weight"))
     small = sizes.where(F.col("weight") <= BLOCK)
     bins = max(1, -(-(small.agg(F.sum("weight")).first()[0] or 0) // BLOCK))
-    packed = groups.join(small, "group").select("hash", "key", F.pmod(F.xxhash64("group"), F.lit(bins)).alias("group"),
-                                                F.lit(-1).alias("i"), F.lit(-1).alias("j"))
-    large = sizes.where(F.col("weight") > BLOCK)
-    cut = size_blocks(groups.join(large, "group"), percent)
-    placed = materialize(packed.unionByName(cut))
+    packed = groups.join(small, "group").select("hash", "key", F.pmod(F.xxhash64("group"), F.lit(bins)).alias("group"), F.lit(-1).alias("block"))
+    cut, pairs = size_blocks(groups.join(sizes.where(F.col("weight") > BLOCK), "group"), percent)
+    placed = store(packed.unionByName(cut))
     placed = F.broadcast(placed) if placed.count() <= MAX_BROADCAST else placed
 
     def sets(texts: Texts) -> list[pa.Array]:
@@ -285,17 +283,18 @@ def candidate_links(df: DataFrame, groups: DataFrame, width: int, percent: int)
         found = block_links(block["hash"].to_numpy(), [np.asarray(s).view(np.uint64) for s in block["grams"]], percent)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return own.join(placed, ["key", "hash"]).dropDuplicates(["group", "i", "j", "hash"]) \
+    # A block of small groups (-1) is in no pair of blocks, but a product of its own.
+    return own.join(placed, ["key", "hash"]).join(pairs, ["group", "block"], "left").dropDuplicates(["group", "i", "j", "hash"]) \
         .groupBy("group", "i", "j").applyInPandas(product, "a long, b long")
 
 
-def size_blocks(members: DataFrame, percent: int) -> DataFrame:
-    """The members of large groups in blocks of like size, one row for each pair of blocks that a member takes part in."""
-    ranked = with_rank(members.select("group", "hash", "key", "size"), [F.col("size"), F.col("hash")], "rank", within="group") \
-        .withColumn("block", F.floor(F.col("rank") * weight() * 2 / BLOCK).cast("int"))
+def size_blocks(members: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The members of large groups with a block of like size each, and the pairs (i, j) of blocks that each block takes part in."""
+    ranked = store(with_rank(members.select("group", "hash", "key", "size"), [F.col("size"), F.col("hash")], "rank", within="group")
+                   .withColumn("block", F.floor(F.col("rank") * weight() * 2 / BLOCK).cast("int")))
     bounds = ranked.groupBy("group", "block").agg(F.min("size").alias("low"), F.max("size").alias("high"))
     other = bounds.select(F.col("group").alias("g"), F.col("block").alias("j"), F.col("low").alias("from"))
     pairs = bounds.join(other, (F.col("group") == F.col("g")) & (F.col("block") <= F.col("j")) &
                         (F.col("from") * percent <= F.col("high") * 100)).select("group", F.col("block").alias("i"), "j")
     sides = pairs.select("group", "i", "j", F.explode(F.array_distinct(F.array("i", "j"))).alias("block"))
-    return ranked.join(sides, ["group", "block"]).select("hash", "key", "group", "i", "j")
+    return ranked.select("hash", "key", "group", "block"), store(sides)
