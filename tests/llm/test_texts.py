@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from eventflow.llm import ngram_join
+from eventflow.llm import ngram_join, piece_lattice
 from eventflow.llm.piece_lattice import PieceModel, decode_pieces, encode_pieces, sample_pieces
 from eventflow.llm.statistics import text_statistics
 from eventflow.llm.textscan import chunks
@@ -95,7 +95,7 @@ def test_pieces_decode_to_the_text_and_follow_the_key(spark, pieces):
 
 def test_pieces_come_up_as_often_as_their_chances_say(pieces):
     n = 20_000
-    ids, counts = sample_pieces(pieces, ["ab"] * n, np.arange(n), 1.0)
+    ids, counts = sample_pieces(pieces, [" ab"] * n, np.zeros(n, dtype=np.int64), np.arange(n), 1.0)
     ends = np.cumsum(counts)
     got = Counter(tuple(ids[e - c:e].tolist()) for e, c in zip(ends, counts))
     of = {s: i for i, s in enumerate(pieces.pieces) if s}
@@ -105,6 +105,17 @@ def test_pieces_come_up_as_often_as_their_chances_say(pieces):
     assert all(abs(got[k] / n - v / sum(chance.values())) < 0.02 for k, v in chance.items())
 
 
+def test_long_texts_have_the_same_pieces_in_parts(pieces, monkeypatch):
+    text = "  ab cd\n  x  " * 300 + "é" * 700
+    found = []
+    for size in (1 << 16, 50):
+        monkeypatch.setattr(piece_lattice, "CHUNK_CHARS", size)
+        parts = list(piece_lattice.parts_of(text))
+        places, keys = np.array([p for p, _ in parts]), np.full(len(parts), 7)
+        found.append((len(parts), sample_pieces(pieces, [t for _, t in parts], places, keys, 1.0)[0].tolist()))
+    assert found[0][0] == 1 < found[1][0] and found[0][1] == found[1][1]
+
+
 def test_token_counts_match_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rng = random.Random(5)
