@@ -54,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
         job.add_argument("consumer_args", nargs="*", help="BROKERS TOPICS")
         job.add_argument("--table", required=True)
         job.add_argument("--checkpoint", required=True)
-        job.add_argument("--run", type=int, default=0)
+        job.add_argument("--run", type=int, help="number of this checkpoint among those of the table; counted by default")
         job.add_argument("--folder")
         job.add_argument("--once", action="store_true")
         job.add_argument("--quarantine", required=(name == "ingest"),
@@ -104,7 +104,7 @@ def main(argv: list[str] | None = None) -> int:
         query = start_word_count(stream, table, opts.checkpoint, topics, opts.run, trigger=trigger)
         if opts.quarantine:
             side = start_quarantine(_source(spark, brokers, topics, opts.folder), opts.quarantine,
-                                    f"{opts.checkpoint.rstrip('/')}-quarantine", topics, trigger, rules="words", run=opts.run)
+                                    f"{opts.checkpoint.rstrip('/')}-quarantine", topics, trigger, rules="words", run=opts.run or 0)
             while query.isActive and side.isActive:  # raises as soon as one of them fails
                 spark.streams.awaitAnyTermination()
                 spark.streams.resetTerminated()

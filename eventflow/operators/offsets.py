@@ -51,6 +51,16 @@ def batch_order(assigned: DataFrame, committed: DataFrame) -> DataFrame:
             .drop("_last_batch"))
 
 
+def commit_times(committed: DataFrame, query: str, pending: bool = True) -> DataFrame:
+    """(batch, committed_at) of every batch of ``query``, the last logged time each; ``pending`` adds one more batch, committed now."""
+    times = (committed.where(F.col("query_name") == query).groupBy(F.col("batch_id").alias("batch"))
+             .agg(F.max("committed_at").alias("committed_at")))
+    if not pending:
+        return times
+    return times.unionByName(times.select((F.coalesce(F.max("batch"), F.lit(-1)) + 1).alias("batch"),
+                                          F.current_timestamp().alias("committed_at")))
+
+
 def consumer_lag(envelopes: DataFrame, committed: DataFrame) -> DataFrame:
     """Per (query, topic, partition): committed end, log end, lag and pending records."""
     per_partition = (committed_ranges(committed).groupBy("query_name", "topic", "partition")

@@ -17,7 +17,7 @@ from eventflow.functions.time import floor_time
 from eventflow.operators import events as ev
 from eventflow.operators import offsets
 from eventflow.operators.events import APPLY_ORDER
-from eventflow.schemas import EVENT, INGEST_QUERY, WORD_TOTAL
+from eventflow.schemas import EVENT, INGEST_QUERY
 from eventflow.session import materialize, new_work_dir
 from eventflow.sources import tables
 from eventflow.sources.keyed_table import KeyedTable
@@ -37,10 +37,15 @@ def applied_events(spark: SparkSession, root: str) -> DataFrame:
     return materialize(offsets.batch_order(assigned, committed))
 
 
-def _replayed_table(spark: SparkSession, root: str, purpose: str) -> KeyedTable:
+def _replayed_table(spark: SparkSession, root: str, purpose: str, pending: bool = True) -> KeyedTable:
+    """The event table after the committed batches, each with its logged commit time, and the pending records as one more."""
     table = KeyedTable.create(spark, new_work_dir(spark, purpose), "id", EVENT,
                               base=f"{root.rstrip('/')}/event_store.parquet")
-    table.upsert(reduce_winners(applied_events(spark, root), ["batch_rank"]), run=0, batch_col="batch_rank")
+    applied = applied_events(spark, root)
+    committed = offsets.commit_times(tables.committed_offsets(spark, root), INGEST_QUERY, pending)
+    if not pending:
+        applied = applied.where(F.col("batch_id").isNotNull())
+    table.upsert(reduce_winners(applied, ["batch_rank"]), run=0, batch_col="batch_rank", commits=committed)
     return table
 
 
@@ -54,6 +59,28 @@ def compact_event_table(spark: SparkSession, root: str) -> DataFrame:
     return _replayed_table(spark, root, "event-table").compact().read()
 
 
+def read_live_event_table(spark: SparkSession, root: str) -> DataFrame:
+    """The event table as a poller sees it while the ingest runs: committed batches
+    only, with the batch that last wrote each row and when that was committed."""
+    table = _replayed_table(spark, root, "live-table", pending=False)
+    return table.rows().select("id", "name", F.col("batch").alias("batch_id"), "committed_at")
+
+
+def event_table_snapshot_at_batch(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
+    """The event table as it stood after a committed batch, for audits and for rolling a bad batch back.
+
+    By default that is the last but one, which undoes the last; with fewer than
+    two batches it is the stored table. A batch that was never committed is an error.
+    """
+    table = _replayed_table(spark, root, "versioned-table", pending=False)
+    if batch_id is None:
+        newest = table.commits().orderBy(F.desc("batch")).take(2)
+        if len(newest) < 2:
+            return tables.event_store(spark, root)
+        batch_id = newest[1]["batch"]
+    return table.read_at(batch_id)
+
+
 def event_changes(spark: SparkSession, root: str) -> DataFrame:
     """Each applied record classified as insert, update or no-op against the table before it."""
     applied = applied_events(spark, root)
@@ -146,19 +173,3 @@ def watermarked_window_counts(spark: SparkSession, root: str) -> DataFrame:
     late = F.col("_wm").isNotNull() & ((F.col("window_start") + F.expr("INTERVAL 5 MINUTES")) <= F.col("_wm"))
     return (staged.groupBy("window_start", "name")
             .agg(F.count(F.when(~late, 1)).alias("messages"), F.count(F.when(late, 1)).alias("dropped")))
-
-
-def reset_event_table(spark: SparkSession, root: str) -> DataFrame:
-    """Reset only the event table of a namespace holding both stored tables; read it back."""
-    namespace = new_work_dir(spark, "namespace")
-    events = KeyedTable.create(spark, f"{namespace}/events", "id", EVENT, f"{root.rstrip('/')}/event_store.parquet")
-    KeyedTable.create(spark, f"{namespace}/words", "word", WORD_TOTAL, f"{root.rstrip('/')}/word_totals.parquet")
-    return events.reset().read()
-
-
-def reset_word_table(spark: SparkSession, root: str) -> DataFrame:
-    """Reset only the word table of a namespace holding both stored tables; read it back."""
-    namespace = new_work_dir(spark, "namespace")
-    KeyedTable.create(spark, f"{namespace}/events", "id", EVENT, f"{root.rstrip('/')}/event_store.parquet")
-    words = KeyedTable.create(spark, f"{namespace}/words", "word", WORD_TOTAL, f"{root.rstrip('/')}/word_totals.parquet")
-    return words.reset().read()

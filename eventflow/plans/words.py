@@ -60,7 +60,8 @@ def count_words(spark: SparkSession, root: str) -> DataFrame:
     seed = tables.word_totals(spark, root)
     table = KeyedTable.create(spark, new_work_dir(spark, "word-table"), "word", WORD_TOTAL,
                               base=f"{root.rstrip('/')}/word_totals.parquet")
-    table.upsert(wd.batch_totals(_ranked_words(spark, root), seed), run=0, batch_col="batch_id")
+    table.upsert(wd.batch_totals(_ranked_words(spark, root), seed), run=0, batch_col="batch_id",
+                 commits=offsets.commit_times(tables.committed_offsets(spark, root), WORD_COUNT_QUERY))
     return table.read().select("word", F.coalesce("amount", F.lit(0)).cast("long").alias("amount"))
 
 

@@ -56,17 +56,19 @@ def apply_batch(batch: DataFrame, table: KeyedTable, run: int, batch_id: int, qu
 
 
 def start_ingest(envelopes: DataFrame, table: KeyedTable, checkpoint: str, quarantine_path: str,
-                 topics: str | list[str] = "events", run: int = 0, on_error: str = "drop",
+                 topics: str | list[str] = "events", run: int | None = None, on_error: str = "drop",
                  trigger: dict | None = None) -> StreamingQuery:
     """Start the ingest query over a streaming DataFrame of envelopes.
 
-    ``run`` must rise with every new checkpoint (batch ids restart there).
+    ``run`` must rise with every new checkpoint (batch ids restart there); by default the table counts them.
     ``trigger`` defaults to a micro-batch every five seconds; pass
     ``{"availableNow": True}`` to process what is there and stop.
     """
     wanted = parse_topic_list(topics)
     subscribed = envelopes.filter(F.col("topic").isin(wanted))
 
+    run = table.run_of(checkpoint) if run is None else run
+
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         apply_batch(batch, table, run, batch_id, quarantine_path, wanted, on_error)
 

@@ -56,18 +56,20 @@ def stream_words(envelopes: DataFrame, topics: list[str], dedupe: bool = True, s
 
 
 def start_word_count(envelopes: DataFrame, table: KeyedTable, checkpoint: str, topics: str | list[str] = "texts",
-                     run: int = 0, trigger: dict | None = None, dedupe: bool = True,
+                     run: int | None = None, trigger: dict | None = None, dedupe: bool = True,
                      strict_ids: bool = False) -> StreamingQuery:
     """Start the word count over a streaming DataFrame of envelopes.
 
-    ``run`` must rise with every new checkpoint; ``trigger`` defaults to a
-    micro-batch every five seconds. ``strict_ids`` rejects text events whose
+    ``run`` must rise with every new checkpoint (by default the table counts
+    them); ``trigger`` defaults to a micro-batch every five seconds. ``strict_ids`` rejects text events whose
     id is not a 32-bit integer.
     """
     spark = envelopes.sparkSession
     seed = freeze_seed(spark, table, f"{checkpoint.rstrip('/')}-seed")
     counts = stream_words(envelopes, parse_topic_list(topics), dedupe, strict_ids).groupBy("word").count()
 
+    run = table.run_of(checkpoint) if run is None else run
+
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         totals = (batch.join(seed.withColumnRenamed("amount", "_stored"), "word", "left")
                   .select("word", (F.coalesce("_stored", F.lit(0)) + F.col("count")).cast("long").alias("amount")))

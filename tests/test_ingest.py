@@ -110,9 +110,24 @@ def test_watermarked_counts(spark, case):
     assert_same_rows(pi.watermarked_window_counts(spark, root), want)
 
 
-def test_resets_leave_empty_tables(spark):
-    root = data_dir("sf0.001")
-    events = pi.reset_event_table(spark, root)
-    words = pi.reset_word_table(spark, root)
-    assert events.count() == 0 and events.columns == ["id", "name"]
-    assert words.count() == 0 and words.columns == ["word", "amount"]
+@pytest.mark.parametrize("last", [1, 2, None])
+def test_live_table_and_snapshots_follow_the_committed_batches(spark, case, last):
+    root, rec, _ = case
+    good = model.good_events(model.batch_ranks(root, rec, "event-ingest"))
+    good = good[good.batch_id.notna()].sort_values(["batch_rank", "timestamp", "topic", "partition", "offset"])
+    log = pd.read_parquet(f"{root}/committed_offsets.parquet")
+    times = log[log.query_name == "event-ingest"].groupby("batch_id").committed_at.max()
+    batches = sorted(times.index)
+    store = pd.read_parquet(f"{root}/event_store.parquet")
+    if last is None:
+        want = {i: (i, None if pd.isna(n) else n, None, None) for i, n in zip(store.id, store.name)}
+        want |= {r.id: (r.id, r.name, r.batch_rank, times[r.batch_rank]) for r in good.itertuples()}
+        want = pd.DataFrame(want.values(), columns=["id", "name", "batch_id", "committed_at"]).astype({"batch_id": "Int64"})
+        assert_same_rows(pi.read_live_event_table(spark, root), want)
+        with pytest.raises(ValueError, match="never committed"):
+            pi.event_table_snapshot_at_batch(spark, root, batches[-1] + 1)
+        return
+    held = {i: None if pd.isna(n) else n for i, n in zip(store.id, store.name)}
+    held |= {r.id: r.name for r in good[good.batch_rank <= batches[-last]].itertuples()}
+    got = pi.event_table_snapshot_at_batch(spark, root, *([] if last == 2 else [batches[-last]]))
+    assert_same_rows(got, pd.DataFrame({"id": list(held), "name": list(held.values())}))

@@ -1,4 +1,5 @@
 import os
+import shutil
 import tempfile
 import time
 
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from eventflow.plans import ingest as pi
 from eventflow.plans import words as pw
-from eventflow.schemas import EVENT, WORD_TOTAL
+from eventflow.schemas import ENVELOPE, EVENT, WORD_TOTAL
 from eventflow.sources.keyed_table import KeyedTable
+from eventflow.sources.topics import read_envelope_stream
 from eventflow.streaming.ingest import start_ingest
 from eventflow.streaming.word_count import start_word_count
 from tests import model
@@ -74,6 +76,19 @@ def test_ingest_stream_with_restart_matches_replay(spark):
     assert_same_rows(quarantined, bad[bad.reason.notna()][["topic", "partition", "offset", "reason"]])
 
 
+def test_a_new_checkpoint_on_an_old_table_loses_no_update(spark):
+    # Made-up events; the second job starts from scratch with the same table and quarantine.
+    work = tempfile.mkdtemp(prefix="two-checkpoints-", dir="/tmp")
+    table = KeyedTable.create(spark, f"{work}/table", "id", EVENT)
+    for n, name in enumerate(["old", "new"]):
+        rows = [(None, v.encode(), "events", 0, 10 * n + k, None, 0) for k, v in enumerate([f'{{"id":"a","name":"{name}"}}', "broken"])]
+        spark.createDataFrame(rows, ENVELOPE).withColumn("timestamp", F.timestamp_seconds(F.lit(n))).write.parquet(f"{work}/in-{n}")
+        start_ingest(read_envelope_stream(spark, f"{work}/in-{n}"), table, f"{work}/checkpoint-{n}", f"{work}/q",
+                     trigger={"availableNow": True}).awaitTermination(300)
+    assert [tuple(r) for r in table.read().collect()] == [("a", "new")]
+    assert spark.read.parquet(f"{work}/q").count() == 2
+
+
 def test_word_count_stream_with_restart_matches_replay(spark):
     work = tempfile.mkdtemp(prefix="words-stream-", dir="/tmp")
     staging, live = os.path.join(work, "staging"), os.path.join(work, "live")
@@ -127,7 +142,7 @@ def test_quarantine_keeps_the_records_of_every_checkpoint(spark):
     work = tempfile.mkdtemp(prefix="quarantine-stream-", dir="/tmp")
     live = os.path.join(work, "live")
     os.makedirs(live)
-    os.link(f"{ROOT}/messages.parquet", f"{live}/messages.parquet")
+    shutil.copyfile(f"{ROOT}/messages.parquet", f"{live}/messages.parquet")
 
     def rejected(checkpoint, run):
         run_stream(lambda stream: start_quarantine(stream, f"{work}/q", f"{work}/{checkpoint}", "texts",
