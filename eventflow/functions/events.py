@@ -29,7 +29,7 @@ _JSON_STRING = (r'"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u(?![dD][89a-fA-F])[0-9a
 _JSON_INTEGER = r"(?:0|-?[1-9][0-9]*+)"
 # The producer's compact form: id, then name (left out when null).
 CANONICAL_EVENT = (rf'^\{{"id":(?:{_JSON_STRING}|{_JSON_INTEGER}|null)'
-                   rf'(?:,"name":(?:{_JSON_STRING}|null))?\}}$')
+                   rf'(?:,"name":(?:{_JSON_STRING}|null))?\}}\z')
 
 _DECODED = T.StructType([
     T.StructField("id", T.StringType()),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventflow.functions.events import decode_events, strict_int_id
 from eventflow.functions.text import utf8_text
 from eventflow.functions.time import floor_time, truncate
-from eventflow.operators.scans import running_aggregate
+from eventflow.operators.scans import previous_value, running_aggregate
 from eventflow.schemas import RECORD_KEY
 from eventflow.session import materialize
 
@@ -208,3 +208,26 @@ def previous_in_apply_order(applied: DataFrame, key: str, order: list[str], valu
     return (scanned.withColumn(out, F.col("_prev._val"))
             .withColumn("_has_prev", F.col("_prev").isNotNull())
             .drop("_c1", "_ordv", "_prev"))
+
+
+def name_versions(good: DataFrame, stored: DataFrame, chunk_seconds: int = 10) -> DataFrame:
+    """The history of each id's name: one row per version, with the time from which it held and that of the next.
+
+    Records count in the order of their time, so late ones split or join
+    versions where they belong; of those of one time only the greatest (partition,
+    offset) counts. The row of ``stored`` comes before all records and has no
+    time. Equal names in a row form one version. A hot id is scanned in chunks of
+    ``chunk_seconds``.
+    """
+    width, before_all = chunk_seconds * 1_000_000, -(1 << 62)
+    named = good.groupBy("id", F.unix_micros("timestamp").alias("_at")).agg(F.max_by(F.struct("name"), F.struct("partition", "offset")).alias("_n"))
+    entries = named.select("id", "_at", "_n.name").unionByName(stored.select("id", F.lit(before_all).alias("_at"), "name"))
+    entries = entries.withColumn("_chunk", F.floor(F.col("_at") / F.lit(width))).withColumn("_entry", F.struct("_at", "name"))
+    scanned = running_aggregate(entries, ["id"], ["_chunk"], ["_at"], "_entry", "max", "_prev", inclusive=False)
+    starts = materialize(scanned.where(F.col("_prev").isNull() | ~F.col("_prev.name").eqNullSafe(F.col("name")))
+                         .select("id", "name", "_at", "_chunk", F.lit(1).cast("long").alias("_one"), (-F.col("_at")).alias("_back")))
+    numbered = running_aggregate(starts, ["id"], ["_chunk"], ["_at"], "_one", "sum", "version")
+    # Backwards in time, the start before this one is that of the next version.
+    closed = previous_value(numbered.drop("_chunk"), ["id"], "_back", "_next", width)
+    return closed.select("id", "version", "name", F.when(F.col("_at") != before_all, F.timestamp_micros("_at")).alias("valid_from"),
+                         F.timestamp_micros(-F.col("_next")).alias("valid_to"))

@@ -23,6 +23,8 @@ from eventflow.functions.events import encode_event
 from eventflow.functions.text import WHITE_SPACE_CLASS
 
 CHUNK_ROWS = 100_000
+#: The pause of an endless run that names none.
+USUAL_PAUSE_MS = 500
 _TEN_MINUTES_MS = 600_000
 
 
@@ -86,16 +88,20 @@ def produced_records(runs: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame
     return events.select("run_id", "seq", "topic", encode_event(F.col("id"), F.col("name")).alias("value"))
 
 
+def pause_between(pause_ms: Column, events: Column) -> Column:
+    """Milliseconds between a run's events. Without a positive pause, a run with a set number of
+    events emits them all at once; an endless one can't, so it takes the usual pause."""
+    return F.when(pause_ms > 0, pause_ms).when(events.isNull(), F.lit(USUAL_PAUSE_MS)).otherwise(F.lit(0))
+
+
 def paced_events(runs: DataFrame, horizon_ms: int = _TEN_MINUTES_MS, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """The events each run emits in the first ``horizon_ms`` after it starts.
 
-    Event ``seq`` is due at started_at + seq * pause_ms. A run with a pause of 0
-    emits all its events at once; without an event count it has no bound and
-    emits nothing here.
+    Event ``seq`` is due at started_at + seq * pause (see :func:`pause_between`).
     """
     staged = with_seed(runs).withColumn("_words", usable_vocabulary(F.col("vocabulary")))
     usable = staged.filter(F.coalesce(F.size("_words"), F.lit(0)) > 0)
-    pause = F.col("pause_ms").cast("long")
+    pause = pause_between(F.col("pause_ms"), F.col("events")).cast("long")
     due = F.when(pause > 0, F.ceil(F.lit(horizon_ms) / pause).cast("long"))
     count = F.when(pause > 0, F.least(due, F.coalesce(F.col("events").cast("long"), due))).otherwise(
         F.col("events").cast("long"))

@@ -160,3 +160,8 @@ def republish_clean_events(spark: SparkSession, root: str) -> DataFrame:
         F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"))
     clean.write.parquet(f"{base}/events-clean")
     return spark.read.parquet(f"{base}/events-clean")
+
+
+def event_name_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every name that each event id has had, with the time from which it held and when the next replaced it."""
+    return ev.name_versions(ev.good_events(tables.messages(spark, root)), tables.event_store(spark, root))

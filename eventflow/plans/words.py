@@ -138,13 +138,12 @@ def distinct_words_per_day_approx(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.approx_count_distinct("word", 0.01).alias("words_estimate")))
 
 
-def heavy_hitter_words_approx(spark: SparkSession, root: str) -> DataFrame:
-    """Words making up at least a thousandth of all tokens, with their counts.
+def heavy_hitter_words_approx(spark: SparkSession, root: str, share: float = 0.001) -> DataFrame:
+    """Words making up at least ``share`` of all tokens, with their counts, in one pass.
 
-    Counts are exact: a partial-then-final aggregate per word keeps memory per
-    task bounded, and exact counts meet any error allowance.
+    A frequent-items sketch of 65,536 counters per task estimates a count at most
+    a ten-thousandth of all tokens too high and never too low.
     """
-    counts = materialize(wd.count_words(_words(spark, root, [])))
-    total = counts.select(F.sum("amount")).scalar()
-    return (counts.filter(F.col("amount") >= total * F.lit(0.001))
-            .select("word", F.col("amount").alias("amount_estimate")))
+    words = _words(spark, root, []).agg(F.expr(f"approx_top_k(word, {int(1.2 / share)}, 65536)").alias("top"), F.count(F.lit(1)).alias("total"))
+    return (words.select("total", F.explode("top").alias("of")).where(F.col("of.count") >= F.col("total") * share)
+            .select(F.col("of.item").alias("word"), F.col("of.count").alias("amount_estimate")))

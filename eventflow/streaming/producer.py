@@ -18,24 +18,21 @@ from eventflow.functions.events import encode_event
 from eventflow.operators import producer as pr
 
 
-#: Events a second of a run without a pause.
-UNPACED_PER_SECOND = 100_000
-
-
 def paced_run(spark: SparkSession, run: Row, test_batches: bool = False) -> DataFrame:
-    """A stream of the run's events, one every ``pause_ms`` (at most ``events`` of them).
+    """A stream of the run's events, one every pause (at most ``events`` of them).
 
-    ``test_batches`` uses the deterministic ``rate-micro-batch`` source, which
-    emits one event per micro-batch regardless of wall-clock time.
+    Without a pause all events come in the first micro-batch; an endless run
+    takes the usual pause then. ``test_batches`` uses the deterministic ``rate-micro-batch``
+    source, which emits one event per micro-batch regardless of wall-clock time.
     """
-    pause = run["pause_ms"] or 0
-    tick = gcd(pause, 1000) if pause else 0  # milliseconds; every so many ticks one event
-    every, per_second = (pause // tick, 1000 // tick) if pause else (1, UNPACED_PER_SECOND)
-    if test_batches:
-        every = 1
-        ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    pause = max(run["pause_ms"] or 0, 0) or (pr.USUAL_PAUSE_MS if run["events"] is None else 0)
+    every = 1
+    if test_batches or not pause:
+        ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1 if pause else max(run["events"], 1)).load()
     else:
-        ticks = spark.readStream.format("rate").option("rowsPerSecond", per_second).load()
+        tick = gcd(pause, 1000)  # milliseconds; every so many ticks one event
+        every = pause // tick
+        ticks = spark.readStream.format("rate").option("rowsPerSecond", 1000 // tick).load()
     runs = spark.createDataFrame([run])
     staged = pr.with_seed(runs).withColumn("_words", pr.usable_vocabulary(F.col("vocabulary")))
     # One row: the run's settings, not data.

@@ -1,6 +1,7 @@
 import pandas as pd
 import pytest
 
+from eventflow.functions.events import decode_events as decode
 from eventflow.functions.lenient_json import read_event
 from eventflow.plans import events as pe
 from tests import model
@@ -169,3 +170,24 @@ def test_lenient_reader_cases():
     assert read_event("null")[2] == "unparseable"
     assert read_event('{"id":"a","name":"x","extra":[1,{"y":[2]}]}') == ("a", "x", None)
     assert read_event("{'id':'it\\'s','name':null}") == ("it's", None, None)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_name_history_orders_records_by_time(spark, scale):
+    root = data_dir(scale)
+    good = model.good_events(model.records(root)).sort_values(["timestamp", "partition", "offset"])
+    store = pd.read_parquet(f"{root}/event_store.parquet")
+    entries = {i: [(None, None if pd.isna(n) else n)] for i, n in zip(store.id, store.name)}
+    for r in good.drop_duplicates(["id", "timestamp"], keep="last").itertuples():
+        entries.setdefault(r.id, []).append((r.timestamp, r.name))
+    want = []
+    for key, found in entries.items():
+        starts = [e for k, e in enumerate(found) if not k or found[k - 1][1] != e[1]]
+        want += [(key, k + 1, name, at, starts[k + 1][0] if k + 1 < len(starts) else None) for k, (at, name) in enumerate(starts)]
+    assert_same_rows(pe.event_name_history(spark, root), pd.DataFrame(want, columns=["id", "version", "name", "valid_from", "valid_to"]))
+
+
+def test_only_white_space_may_surround_an_object(spark):
+    # Made-up payloads: characters that line ends match, but JSON does not know.
+    df = spark.createDataFrame([(v.encode(),) for v in ('{"id":"7"}', '{"id":"7"}\n', '{"id":"7"}\x85', '{"id":"7"}\u2028')], "value binary")
+    assert [r.good for r in decode(df, []).select("good").collect()] == [True, True, False, False]

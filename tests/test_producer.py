@@ -85,12 +85,13 @@ def test_paced_stream(spark):
     for r in runs.itertuples():
         usable = r.vocabulary is not None and any(w is not None for w in r.vocabulary)
         events = None if pd.isna(r.events) else int(r.events)
-        if not usable or (r.pause_ms == 0 and events is None):
+        pause = r.pause_ms if r.pause_ms > 0 else 500 if events is None else 0
+        if not usable:
             expect = 0
-        elif r.pause_ms == 0:
-            expect = events
+        elif pause == 0:
+            expect = max(events, 0)
         else:
-            due = math.ceil(600000 / r.pause_ms)
+            due = math.ceil(600000 / pause)
             expect = due if events is None else min(due, events)
         part = out[out.run_id == r.run_id]
         assert len(part) == expect
@@ -102,3 +103,14 @@ def test_paced_stream(spark):
     seeded = set(runs[runs.seed.notna()].run_id)
     m = merged[merged.run_id.isin(seeded)]
     assert (m.id == m.id_p).all() and (m.name == m.name_p).all()
+
+
+def test_runs_without_a_positive_pause(spark):
+    # Made-up runs: the pause and the number of events vary.
+    start = pd.Timestamp("2026-03-02", tz="UTC").to_pydatetime()
+    runs = spark.createDataFrame([(i, "events", ["one"], n, pause, 1, start) for i, (n, pause) in enumerate([(3, 0), (3, -5), (None, 0), (None, -5), (0, 0), (3, 5000)])],
+                                 "run_id long, topic string, vocabulary array<string>, events long, pause_ms int, seed long, started_at timestamp")
+    out = pr.paced_events(runs).toPandas()
+    late = {i: sorted((part.event_time - part.event_time.min()).dt.total_seconds()) for i, part in out.groupby("run_id")}
+    endless = [k / 2 for k in range(1200)]
+    assert late == {0: [0] * 3, 1: [0] * 3, 2: endless, 3: endless, 5: [0, 5, 10]}
