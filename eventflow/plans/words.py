@@ -18,6 +18,8 @@ from eventflow.schemas import WORD_COUNT_QUERY, WORD_TOTAL
 from eventflow.session import materialize, new_work_dir
 from eventflow.sources import tables
 from eventflow.sources.keyed_table import KeyedTable
+from eventflow.sources.topics import read_envelope_stream
+from eventflow.streaming.word_count import start_strict_word_count
 
 INT32_MAX = 2147483647
 
@@ -65,6 +67,19 @@ def count_words(spark: SparkSession, root: str) -> DataFrame:
     return table.read().select("word", F.coalesce("amount", F.lit(0)).cast("long").alias("amount"))
 
 
+def count_words_strict(spark: SparkSession, root: str, on_error: str = "quarantine") -> DataFrame:
+    """The word table after a stream over the recorded log that accepts only the strict event type.
+
+    Other records are set aside with a reason; with ``on_error="fail"`` the first of them ends the job.
+    """
+    work = new_work_dir(spark, "strict-words")
+    table = KeyedTable.create(spark, f"{work}/table", "word", WORD_TOTAL, base=f"{root.rstrip('/')}/word_totals.parquet")
+    aside = {"quarantine": f"{work}/quarantine", "fail": None}[on_error]
+    stream = read_envelope_stream(spark, f"{root.rstrip('/')}/messages.parque[t]")  # as a pattern, it can be a file or a folder
+    start_strict_word_count(stream, table, f"{work}/checkpoint", aside, trigger={"availableNow": True}).awaitTermination()
+    return table.read().select("word", F.coalesce("amount", F.lit(0)).alias("amount"))
+
+
 def running_count(spark: SparkSession, root: str) -> DataFrame:
     """Each word occurrence with the word's seeded running total at that point."""
     return wd.running_totals(_ranked_words(spark, root), tables.word_totals(spark, root))

@@ -19,7 +19,7 @@ from eventflow.operators import events as ev
 from eventflow.operators import words as wd
 from eventflow.operators.envelopes import parse_topic_list
 from eventflow.schemas import RECORD_KEY, WORD_TOTAL
-from eventflow.session import is_complete
+from eventflow.session import is_complete, materialize
 from eventflow.sources.keyed_table import KeyedTable
 
 
@@ -80,3 +80,40 @@ def start_word_count(envelopes: DataFrame, table: KeyedTable, checkpoint: str, t
             .trigger(**(trigger or {"processingTime": "5 seconds"}))
             .queryName(f"word-counter-{run}")
             .start())
+
+
+def apply_strict_batch(batch: DataFrame, table: KeyedTable, run: int, batch_id: int, quarantine_path: str | None) -> None:
+    """Add the words of one micro-batch to the totals in ``table`` and set the records aside that don't fit.
+
+    Without ``quarantine_path`` the first such record ends the job before any total changes.
+    """
+    spark = batch.sparkSession
+    decoded = decode_events(batch, [*RECORD_KEY, "timestamp", "value"])
+    judged = materialize(decoded.withColumn("reason", ev.word_count_defect(decoded, strict_ids=True)))
+    if quarantine_path is None:
+        first = judged.where("reason is not null").select(*RECORD_KEY, "reason").first()
+        if first is not None:
+            raise ValueError(f"rejected record {first.asDict()}")
+    else:
+        own = f"{quarantine_path.rstrip('/')}/run={run}/batch={batch_id}"
+        if not is_complete(spark, own):  # a replayed batch adds nothing
+            ev.quarantine(judged).write.mode("append").parquet(own)
+    counts = wd.count_words(wd.words(judged.where("reason is null"), []))
+    stored = table.read().select("word", F.col("amount").alias("_stored"))
+    table.upsert(counts.join(stored, "word", "left").select("word", (F.coalesce("_stored", F.lit(0)) + F.col("amount")).alias("amount")), run, batch_id)
+
+
+def start_strict_word_count(envelopes: DataFrame, table: KeyedTable, checkpoint: str, quarantine_path: str | None,
+                            topics: str | list[str] = "texts", trigger: dict | None = None) -> StreamingQuery:
+    """Start a word count that accepts only records of the strict event type.
+
+    An id must be missing or a 32-bit integer, and a name must be there. Other records go to
+    ``quarantine_path`` with a reason, once each; without it the first one fails the job.
+    Each batch is decoded once and committed once, so restarts and replays count nothing twice.
+    """
+    run = table.run_of(checkpoint)
+    records = envelopes.where(F.col("topic").isin(parse_topic_list(topics))).dropDuplicates(RECORD_KEY)
+    return (records.writeStream.foreachBatch(lambda batch, batch_id: apply_strict_batch(batch, table, run, batch_id, quarantine_path))
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "5 seconds"}))
+            .start())

@@ -1,11 +1,19 @@
 import collections
 import math
+import tempfile
 import unicodedata
 
 import pandas as pd
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from eventflow.operators import words as wd
 from eventflow.plans import words as pw
+from eventflow.schemas import ENVELOPE, WORD_TOTAL
+from eventflow.sources import tables
+from eventflow.sources.keyed_table import KeyedTable
+from eventflow.sources.topics import read_envelope_stream
+from eventflow.streaming.word_count import start_strict_word_count
 from tests import model
 from tests.helpers import assert_same_rows, data_dir
 
@@ -182,3 +190,31 @@ def test_strict_ids_reject_only_bad_ids(spark):
     checked = pe.decode_text_events(spark, root).filter("good and name is not null").select("partition", "offset")
     assert_same_rows(strict.select("partition", "offset").distinct(), checked.distinct().toPandas())
     assert strict.count() <= lenient.count()
+
+
+def test_strict_count_sets_bad_records_aside_once(spark):
+    # Made-up text events: two good ones, a copy that comes later, and three that don't fit.
+    work = tempfile.mkdtemp(prefix="strict-", dir="/tmp")
+    values = ['{"id":1,"name":"a b  a"}', '{"name":"b"}', '{"id":"x","name":"a"}', '{"id":2}', "broken"]
+    rows = [(None, v.encode(), "texts", 0, k, None, 0) for k, v in enumerate(values)]
+    table = KeyedTable.create(spark, f"{work}/table", "word", WORD_TOTAL)
+    table.upsert(spark.createDataFrame([("a", 5), ("c", None)], WORD_TOTAL), run=0, batch=0)
+    trigger = {"availableNow": True}
+    for part in (rows[:3], [rows[0], *rows[3:]], []):
+        spark.createDataFrame(part, ENVELOPE).coalesce(1).write.mode("append").parquet(f"{work}/in")
+        start_strict_word_count(read_envelope_stream(spark, f"{work}/in"), table, f"{work}/c", f"{work}/q", trigger=trigger).awaitTermination(300)
+    assert {r.word: r.amount for r in table.read().collect()} == {"a": 7, "b": 2, "c": None}
+    aside = spark.read.parquet(f"{work}/q")
+    assert sorted((r.offset, r.reason) for r in aside.collect()) == [(2, "bad_id"), (3, "null_name"), (4, "unparseable")]
+
+    failing = start_strict_word_count(read_envelope_stream(spark, f"{work}/in"), table, f"{work}/c2", None, trigger=trigger)
+    with pytest.raises(StreamingQueryException, match="rejected record"):
+        failing.awaitTermination(300)
+    assert {r.word: r.amount for r in table.read().collect()} == {"a": 7, "b": 2, "c": None}
+
+
+def test_strict_count_of_the_log(spark):
+    root = data_dir("odd")
+    records = wd.text_records(tables.messages(spark, root), ["partition", "offset"], strict_ids=True)
+    want = wd.seeded_totals(wd.count_words(wd.words(records, [])), tables.word_totals(spark, root))
+    assert_same_rows(pw.count_words_strict(spark, root), want.toPandas())
