@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventflow.functions.lenient_json import read_event
+from eventflow.functions.lenient_json import read_event, read_types
 from eventflow.functions.text import is_blank, utf8_text
 from eventflow.session import ship_package
 
@@ -31,6 +31,12 @@ _JSON_INTEGER = r"(?:0|-?[1-9][0-9]*+)"
 CANONICAL_EVENT = (rf'^\{{"id":(?:{_JSON_STRING}|{_JSON_INTEGER}|null)'
                    rf'(?:,"name":(?:{_JSON_STRING}|null))?\}}\z')
 
+# A JSON object without nested values, for which Spark's own parser and lenient reading agree.
+_SPACE = r"[ \t\n\r]*+"
+_JSON_FIELD = (rf"{_JSON_STRING}{_SPACE}:{_SPACE}(?:{_JSON_STRING}|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+               rf"|true|false|null){_SPACE}")
+FLAT_OBJECT = rf"^{_SPACE}\{{{_SPACE}(?:{_JSON_FIELD}(?:,{_SPACE}{_JSON_FIELD})*+)?\}}{_SPACE}\z"
+
 _DECODED = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("name", T.StringType()),
@@ -97,6 +103,41 @@ def decode_events(envelopes: DataFrame, keep: list[str] | None = None) -> DataFr
     return decoded.select(*keep, *fields, "defect", good.alias("good"))
 
 
+@F.pandas_udf(T.ArrayType(T.StructType([T.StructField("field", T.StringType()), T.StructField("type", T.StringType())])))
+def _read_types_lenient(texts: pd.Series) -> pd.Series:
+    found = (None if text is None else read_types(text) for text in texts)
+    return pd.Series([None if types is None else [{"field": f, "type": t} for f, t in types.items()] for types in found],
+                     dtype=object)
+
+
+_read_types_lenient = _read_types_lenient.asNondeterministic()
+
+
+def field_types(envelopes: DataFrame, keep: list[str]) -> DataFrame:
+    """The envelope columns ``keep`` and ``fields``: name and JSON type of each top-level field of the value.
+
+    ``fields`` is null when the value is not one lenient object. Flat JSON is
+    typed inside the JVM; only payloads with nested values, repeated fields or
+    unusual notation go to the lenient reader.
+    """
+    ship_package(envelopes.sparkSession)
+    text, values = F.col("_text"), F.col("_values")
+    parsed = (envelopes.select(*keep, utf8_text("value").alias("_text"))
+              .withColumn("_values", F.when(text.rlike(FLAT_OBJECT), F.from_json(text, "map<string, variant>"))))
+    names = F.map_keys(values)
+    plain = F.coalesce(F.size(F.array_distinct(names)) == F.size(names), F.lit(False))
+    said = parsed.select(*keep, "_values", plain.alias("_plain"), _read_types_lenient(F.when(~plain, text)).alias("_lenient"))
+
+    def entry(name: Column, value: Column) -> Column:
+        kind = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+        kind = (F.when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean").when(kind == "VOID", "null")
+                .otherwise("number"))
+        return F.struct(name.alias("field"), kind.alias("type"))
+
+    typed = F.transform(F.map_entries(values), lambda e: entry(e["key"], e["value"]))
+    return said.select(*keep, F.when(F.col("_plain"), typed).otherwise(F.col("_lenient")).alias("fields"))
+
+
 # A number: digits before the point, digits after it up to the last that is not 0, exponent.
 NUMBER_TEXT = r"^-?([0-9]+)(?:\.([0-9]*?)0*)?(?:[eE]([+-]?[0-9]+))?\z"
 

@@ -1,4 +1,4 @@
-"""A lenient reader for one flat JSON object holding the fields ``id`` and ``name``.
+"""A lenient reader for one JSON object, mostly for its fields ``id`` and ``name``.
 
 Producers in the wild write payloads that strict JSON rejects. The reader
 accepts what a lenient consumer accepts:
@@ -17,6 +17,7 @@ space may surround the object.
 ``read_event`` returns ``(id, name, defect)``; ``defect`` is ``None`` for a
 readable record, ``"unparseable"`` when the text is not one such object and
 ``"nested_value"`` when ``id`` or ``name`` holds an object or array.
+``read_types`` returns the type of every field instead.
 
 This is the per-row helper behind the slow path of
 :func:`eventflow.functions.events.decode_events`; records in the producer's
@@ -37,6 +38,7 @@ _STOP = {'"': re.compile(r'["\\]'), "'": re.compile(r"['\\]")}
 # Characters that end an unquoted name or scalar.
 _BARE = re.compile(r"""(?:[^ \t\n\r,:{}\[\]"'/#]|/(?![/*]))+""")
 _HEX4 = re.compile(r"[0-9a-fA-F]{4}")
+_NUMBER = re.compile(r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?")
 
 
 class _Unreadable(Exception):
@@ -156,16 +158,16 @@ def _skip_nested(s: str, i: int) -> int:
 
 
 def _value(s: str, i: int):
-    """Returns ((kind, text), next index); kind is 'text', 'null' or 'nested'."""
+    """Returns ((kind, text), next index); kind is 'object', 'array', 'string', 'null' or 'bare'."""
     if i >= len(s):
         raise _Unreadable
     if s[i] in "{[":
-        return ("nested", None), _skip_nested(s, i)
+        return ("object" if s[i] == "{" else "array", None), _skip_nested(s, i)
     if s[i] in "\"'":
         text, i = _string(s, i)
-        return ("text", text), i
+        return ("string", text), i
     token, i = _bare(s, i)
-    return ("null", None) if token == "null" else ("text", token), i
+    return ("null", None) if token == "null" else ("bare", token), i
 
 
 def _object(s: str, i: int, fields: dict) -> int:
@@ -174,9 +176,7 @@ def _object(s: str, i: int, fields: dict) -> int:
         return i + 1
     while True:
         key, i = _field(s, i)
-        val, i = _value(s, i)
-        if key in ("id", "name"):
-            fields[key] = val
+        fields[key], i = _value(s, i)
         i = _skip_ws(s, i)
         if s.startswith("}", i):
             return i + 1
@@ -185,21 +185,42 @@ def _object(s: str, i: int, fields: dict) -> int:
         i = _skip_ws(s, i + 1)
 
 
-def read_event(text: str | None) -> tuple[str | None, str | None, str | None]:
-    """Read ``text`` as one lenient JSON object; see the module docstring."""
-    if text is None:
-        return None, None, UNPARSEABLE
+def _read(text: str | None) -> dict | None:
+    """The (kind, text) of each field's last value, or None when ``text`` is not one object."""
     fields: dict = {}
     try:
-        i = _skip_ws(text, 0)
-        if i >= len(text) or text[i] != "{":
-            return None, None, UNPARSEABLE
+        i = _skip_ws(text or "", 0)
+        if not text or not text.startswith("{", i):
+            return None
         i = _object(text, i, fields)
-        if _skip_ws(text, i) != len(text):
-            return None, None, UNPARSEABLE
+        return fields if _skip_ws(text, i) == len(text) else None
     except _Unreadable:
+        return None
+
+
+def read_event(text: str | None) -> tuple[str | None, str | None, str | None]:
+    """Read ``text`` as one lenient JSON object; see the module docstring."""
+    fields = _read(text)
+    if fields is None:
         return None, None, UNPARSEABLE
-    if any(kind == "nested" for kind, _ in fields.values()):
+    (id_kind, event_id), (name_kind, name) = (fields.get(f, ("null", None)) for f in ("id", "name"))
+    if {id_kind, name_kind} & {"object", "array"}:
         return None, None, NESTED_VALUE
-    out = [fields[f][1] if f in fields else None for f in ("id", "name")]
-    return out[0], out[1], None
+    return event_id, name, None
+
+
+def read_types(text: str | None) -> dict[str, str] | None:
+    """The JSON type of each top-level field, or None when ``text`` is not one lenient object.
+
+    An unquoted value that is no number, boolean or null is a string.
+    """
+    fields = _read(text)
+    return fields if fields is None else {field: _type(*value) for field, value in fields.items()}
+
+
+def _type(kind: str, text: str | None) -> str:
+    if kind != "bare":
+        return kind
+    if text in ("true", "false"):
+        return "boolean"
+    return "number" if _NUMBER.fullmatch(text) else "string"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventflow.functions.events import field_types
 from eventflow.functions.text import utf8_text
 from eventflow.functions.time import truncate
 from eventflow.operators.scans import DEFAULT_CHUNK, previous_value, running_aggregate
@@ -118,6 +119,15 @@ def invalid_utf8(envelopes: DataFrame) -> DataFrame:
             .withColumn("rate", F.col("invalid") / F.col("messages")))
 
 
+def field_profile(envelopes: DataFrame) -> DataFrame:
+    """Per topic, the fields that payloads hold and the JSON types of their values, with the number of
+    records and their first and last time. Payloads that are no object are left out."""
+    records = field_types(envelopes, [*RECORD_KEY, "timestamp"]).where(F.size("fields") > 0).distinct()
+    return (records.select("topic", "timestamp", F.inline("fields")).groupBy("topic", "field", "type")
+            .agg(F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("first_seen"),
+                 F.max("timestamp").alias("last_seen")))
+
+
 def partition_skew(envelopes: DataFrame) -> DataFrame:
     """Per topic: partitions with records, records, the largest partition and max/mean."""
     per_partition = (envelopes.select(*RECORD_KEY).distinct()

@@ -127,6 +127,11 @@ FROM p GROUP BY topic
 """
 
 
+def payload_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Which fields and value types the producers of each topic really send, to notice a drifting schema."""
+    return env.field_profile(tables.messages(spark, root))
+
+
 def sample_messages_by_topic(spark: SparkSession, root: str) -> DataFrame:
     """A repeatable 1% sample of records (seed 7)."""
     return env.sample_records(tables.messages(spark, root), 0.01, 7)
