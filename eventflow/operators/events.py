@@ -11,6 +11,7 @@ from eventflow.functions.time import floor_time, truncate
 from eventflow.operators.scans import previous_value, running_aggregate
 from eventflow.schemas import RECORD_KEY
 from eventflow.session import materialize
+from eventflow.sources.topic_log import TopicLog
 
 MISSING_ID = "missing_id"
 EMPTY_ID = "empty_id"
@@ -231,3 +232,19 @@ def name_versions(good: DataFrame, stored: DataFrame, chunk_seconds: int = 10) -
     closed = previous_value(numbered.drop("_chunk"), ["id"], "_back", "_next", width)
     return closed.select("id", "version", "name", F.when(F.col("_at") != before_all, F.timestamp_micros("_at")).alias("valid_from"),
                          F.timestamp_micros(-F.col("_next")).alias("valid_to"))
+
+
+def repartition_by_id(envelopes: DataFrame, target: TopicLog, rejected: TopicLog, topic: str = "events", partitions: int = 2) -> None:
+    """Copy the good records of ``topic`` to ``target``, keyed by event id and with all records of an id in one partition.
+
+    They stand there in the order of their source (timestamp, partition,
+    offset). Records that the ingest rejects go to ``rejected`` with a reason.
+    A later run adds only what is new, behind the records that are there.
+    """
+    judged = materialize(judged_records(envelopes, [topic], ["timestamp", "value"], rules="ingest"))
+    rejected.append(rejected.missing(quarantine(judged), RECORD_KEY))
+    good = judged.where(F.col("reason").isNull()).select(
+        F.pmod(F.xxhash64("id"), F.lit(partitions)).cast("int").alias("partition"), F.encode("id", "UTF-8").alias("key"), "value",
+        "timestamp", F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"))
+    source = ["source_partition", "source_offset"]
+    target.append_ordered(target.missing(good, source), ["timestamp", *source])

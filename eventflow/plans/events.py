@@ -15,8 +15,10 @@ from eventflow.functions.events import encode_event, strict_int_id
 from eventflow.functions.stats import chi_square_p_value
 from eventflow.functions.time import truncate
 from eventflow.operators import events as ev
+from eventflow.schemas import REJECTED, REKEYED
 from eventflow.session import new_work_dir
 from eventflow.sources import tables
+from eventflow.sources.topic_log import TopicLog
 
 
 def decode_events(spark: SparkSession, root: str) -> DataFrame:
@@ -165,3 +167,11 @@ def republish_clean_events(spark: SparkSession, root: str) -> DataFrame:
 def event_name_history(spark: SparkSession, root: str) -> DataFrame:
     """Every name that each event id has had, with the time from which it held and when the next replaced it."""
     return ev.name_versions(ev.good_events(tables.messages(spark, root)), tables.event_store(spark, root))
+
+
+def repartition_events_by_id(spark: SparkSession, root: str) -> DataFrame:
+    """The events topic dealt anew by id, so that the updates of an id share a partition and no longer race."""
+    base = new_work_dir(spark, "events-by-id")
+    target = TopicLog(spark, f"{base}/records", REKEYED)
+    ev.repartition_by_id(tables.messages(spark, root), target, TopicLog(spark, f"{base}/rejected", REJECTED))
+    return target.read()

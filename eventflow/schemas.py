@@ -14,6 +14,22 @@ ENVELOPE = T.StructType([
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE.fields]
 RECORD_KEY = ["topic", "partition", "offset"]
 
+# Records of a topic that was dealt anew, with the place each had in its old one.
+REKEYED = T.StructType([
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("key", T.BinaryType()),
+    T.StructField("value", T.BinaryType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("source_partition", T.IntegerType()),
+    T.StructField("source_offset", T.LongType()),
+])
+
+REJECTED = T.StructType([
+    *(f for f in ENVELOPE.fields if f.name in ("topic", "partition", "offset", "timestamp", "value")),
+    T.StructField("reason", T.StringType()),
+])
+
 EVENT = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("name", T.StringType()),
