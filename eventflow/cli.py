@@ -2,12 +2,15 @@
 
     python -m eventflow ingest BROKERS TOPICS --table T --checkpoint C --quarantine Q [--run N]
     python -m eventflow count-words BROKERS TOPICS --table T --checkpoint C [--quarantine Q] [--run N]
-    python -m eventflow produce --runs RUNS_PARQUET (--brokers B | --folder F)
+    python -m eventflow produce --runs RUNS_PARQUET (--brokers B | --folder F) [--checkpoint C]
 
 BROKERS and TOPICS are comma-separated lists; names are trimmed, empty names
 dropped and repeated topics removed. ``--folder`` replaces the broker with a
 folder of envelope Parquet files, for replays and tests. ``--once`` processes
 what is available and stops.
+
+``produce`` publishes all events of the runs that have an end. With a
+checkpoint it publishes the events of all runs when their time comes, until it is stopped.
 """
 
 from __future__ import annotations
@@ -64,13 +67,21 @@ def main(argv: list[str] | None = None) -> int:
     target = produce.add_mutually_exclusive_group(required=True)
     target.add_argument("--brokers")
     target.add_argument("--folder")
+    produce.add_argument("--checkpoint", help="keep each run's pace, and go on from here after a stop")
+    produce.add_argument("--once", action="store_true", help="with a checkpoint: publish what is due and stop")
     opts = parser.parse_args(argv)
 
     spark = build_session()
     if opts.job == "produce":
         from eventflow.operators.producer import produced_records
-        from eventflow.sources.topics import publish_folder, publish_kafka
-
+        from eventflow.sources.topics import kafka_stream_sink, publish_folder, publish_kafka
+        from eventflow.streaming.producer import start_producer
+
+        if opts.checkpoint:
+            sink = opts.folder or (lambda records: kafka_stream_sink(records, opts.brokers))
+            start_producer(spark.read.parquet(opts.runs), sink, opts.checkpoint,
+                           trigger={"availableNow": True} if opts.once else None).awaitTermination()
+            return 0
         records = produced_records(spark.read.parquet(opts.runs))
         if opts.folder:
             publish_folder(records, opts.folder)

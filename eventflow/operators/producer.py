@@ -25,7 +25,7 @@ from eventflow.functions.text import WHITE_SPACE_CLASS
 CHUNK_ROWS = 100_000
 #: The pause of an endless run that names none.
 USUAL_PAUSE_MS = 500
-_TEN_MINUTES_MS = 600_000
+TEN_MINUTES_MS = 600_000
 
 
 def trim_white_space(col: Column) -> Column:
@@ -61,15 +61,16 @@ def with_seed(runs: DataFrame) -> DataFrame:
     return runs.withColumn("_seed", F.coalesce(F.col("seed"), F.lit(fallback)))
 
 
-def _expand(runs: DataFrame, count: Column, chunk_rows: int) -> DataFrame:
-    """One row per (run, seq) for seq in [0, count), generated chunk by chunk."""
+def _expand(runs: DataFrame, count: Column, chunk_rows: int, start: Column | None = None) -> DataFrame:
+    """One row per (run, seq) for ``count`` values of seq from ``start`` (default 0), generated chunk by chunk."""
     staged = runs.withColumn("_count", count).filter(F.col("_count") > 0)
     chunks = staged.withColumn("_chunk", F.explode(F.sequence(
         F.lit(0).cast("long"), ((F.col("_count") - 1) / F.lit(chunk_rows)).cast("long"))))
     spread = chunks.repartition("run_id", "_chunk")
     first = F.col("_chunk") * F.lit(chunk_rows)
     last = F.least(first + F.lit(chunk_rows), F.col("_count")) - 1
-    return spread.withColumn("seq", F.explode(F.sequence(first, last))).drop("_chunk")
+    start = F.lit(0) if start is None else start
+    return spread.withColumn("seq", F.explode(F.sequence(start + first, start + last))).drop("_chunk")
 
 
 def generated_events(runs: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
@@ -94,20 +95,32 @@ def pause_between(pause_ms: Column, events: Column) -> Column:
     return F.when(pause_ms > 0, pause_ms).when(events.isNull(), F.lit(USUAL_PAUSE_MS)).otherwise(F.lit(0))
 
 
-def paced_events(runs: DataFrame, horizon_ms: int = _TEN_MINUTES_MS, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """The events each run emits in the first ``horizon_ms`` after it starts.
+def paced_events(runs: DataFrame, horizon_ms: int | None = TEN_MINUTES_MS, chunk_rows: int = CHUNK_ROWS,
+                 due: tuple[Column, Column] | None = None) -> DataFrame:
+    """The events each run emits in the first ``horizon_ms`` after it starts (None: without end).
 
-    Event ``seq`` is due at started_at + seq * pause (see :func:`pause_between`).
+    Event ``seq`` comes at started_at + seq * pause (see :func:`pause_between`).
+    ``due`` keeps those that come after the first and not after the second of two times, in
+    microseconds since 1970; a run without end needs it.
     """
     staged = with_seed(runs).withColumn("_words", usable_vocabulary(F.col("vocabulary")))
     usable = staged.filter(F.coalesce(F.size("_words"), F.lit(0)) > 0)
     pause = pause_between(F.col("pause_ms"), F.col("events")).cast("long")
-    due = F.when(pause > 0, F.ceil(F.lit(horizon_ms) / pause).cast("long"))
-    count = F.when(pause > 0, F.least(due, F.coalesce(F.col("events").cast("long"), due))).otherwise(
-        F.col("events").cast("long"))
-    rows = _expand(usable, F.coalesce(count, F.lit(0)), chunk_rows)
+    all_events = F.coalesce(F.col("events").cast("long"), F.lit((1 << 63) - 1))
+    within = F.lit((1 << 63) - 1) if horizon_ms is None else F.ceil(F.lit(horizon_ms) / pause).cast("long")
+    count = F.when(pause > 0, F.least(within, all_events)).otherwise(all_events)
+    start = F.lit(0).cast("long")
+    if due:
+        def come(until: Column) -> Column:
+            """How many events have come by then."""
+            waited = until - F.unix_micros("started_at")
+            steps = F.when(pause > 0, F.floor(waited / (pause * 1000)).cast("long") + 1).otherwise(count)
+            return F.when(waited < 0, F.lit(0)).otherwise(F.least(steps, count))
+
+        start, count = come(due[0]), come(due[1]) - come(due[0])
+    rows = _expand(usable.withColumn("_start", start), count, chunk_rows, F.col("_start"))
     event_time = F.timestamp_micros(F.unix_micros("started_at") + F.col("seq") * pause * 1000)
-    return rows.select("run_id", "seq", event_time.alias("event_time"),
+    return rows.select("run_id", "seq", event_time.alias("event_time"), trim_white_space(F.col("topic")).alias("topic"),
                        uuid_v4(F.col("_seed"), F.col("run_id"), F.col("seq")).alias("id"),
                        pick(F.col("_words"), F.col("_seed"), F.col("run_id"), F.col("seq")).alias("name"))
 

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventflow.operators import launches as ln
 from eventflow.operators import producer as pr
+from eventflow.schemas import EVENT
 from eventflow.session import new_work_dir
 from eventflow.sources import tables, topics
+from eventflow.sources.keyed_table import KeyedTable
+from eventflow.streaming.ingest import start_ingest
+from eventflow.streaming.producer import start_producer, stop_after
 
 PRODUCED_SCHEMA = "run_id bigint, seq bigint, value string, topic string"
 
@@ -22,7 +27,21 @@ def produce_events(spark: SparkSession, root: str) -> DataFrame:
 
 def generate_event_stream(spark: SparkSession, root: str) -> DataFrame:
     """The events each run's paced stream emits in its first ten minutes."""
-    return pr.paced_events(tables.producer_runs(spark, root))
+    return pr.paced_events(tables.producer_runs(spark, root)).drop("topic")
+
+
+def produce_and_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """The event table after both jobs ran: the producer publishes the first ten minutes of
+    each run at its pace, and the ingest applies what comes to the topic 'events'."""
+    base, runs = new_work_dir(spark, "produce-and-ingest"), tables.producer_runs(spark, root)
+    table = KeyedTable.create(spark, f"{base}/table", "id", EVENT, base=f"{root.rstrip('/')}/event_store.parquet")
+    last_start = runs.agg(F.max(F.unix_micros("started_at"))).first()[0] or 0
+    producer = start_producer(runs, f"{base}/topics", f"{base}/producer", pr.TEN_MINUTES_MS)
+    stop_after(producer, last_start + pr.TEN_MINUTES_MS * 1000)
+    ingest = start_ingest(topics.read_envelope_stream(spark, f"{base}/topics"), table, f"{base}/ingest", f"{base}/rejected",
+                          trigger={"availableNow": True})
+    ingest.awaitTermination()
+    return table.read()
 
 
 def producer_run_check(spark: SparkSession, root: str) -> DataFrame:

@@ -1,63 +1,64 @@
-"""The event producer as a paced stream.
+"""The event producer as a job that runs until it is stopped.
 
-A rate source emits one row per pause interval for each run; each row becomes
-the run's next event, with the same id and name the batch generator gives for
-that (run, seq). Stopping the query flushes what was already handed to the
-sink.
+Each micro-batch publishes the events of all runs that came since the last
+one, with the same ids and names as the batch generator gives. What is due is
+read off the clock, so a restarted job publishes what came meanwhile, and nothing twice.
 """
 
 from __future__ import annotations
 
-from math import gcd
+from ast import literal_eval
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventflow.functions.events import encode_event
 from eventflow.operators import producer as pr
+from eventflow.schemas import ENVELOPE_COLUMNS
+from eventflow.sources.clock import read_clock
 
 
-def paced_run(spark: SparkSession, run: Row, test_batches: bool = False) -> DataFrame:
-    """A stream of the run's events, one every pause (at most ``events`` of them).
+def due_records(runs: DataFrame, horizon_ms: int | None = None) -> DataFrame:
+    """A stream of the runs' events as topic records, each once its time has come.
 
-    Without a pause all events come in the first micro-batch; an endless run
-    takes the usual pause then. ``test_batches`` uses the deterministic ``rate-micro-batch``
-    source, which emits one event per micro-batch regardless of wall-clock time.
+    Every run is a partition of its topic, and an event's place in the run is its
+    offset. ``horizon_ms`` ends each run so long after its start.
     """
-    pause = max(run["pause_ms"] or 0, 0) or (pr.USUAL_PAUSE_MS if run["events"] is None else 0)
-    every = 1
-    if test_batches or not pause:
-        ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1 if pause else max(run["events"], 1)).load()
-    else:
-        tick = gcd(pause, 1000)  # milliseconds; every so many ticks one event
-        every = pause // tick
-        ticks = spark.readStream.format("rate").option("rowsPerSecond", 1000 // tick).load()
-    runs = spark.createDataFrame([run])
-    staged = pr.with_seed(runs).withColumn("_words", pr.usable_vocabulary(F.col("vocabulary")))
-    # One row: the run's settings, not data.
-    seed, words = staged.select("_seed", "_words").first()
-    due = ticks.where(F.col("value") % every == 0)
-    events = due.select(F.expr(f"value div {every}").alias("seq"), F.col("timestamp").alias("event_time"))
-    if run["events"] is not None:
-        events = events.filter(F.col("seq") < F.lit(run["events"]))
-    seq = F.col("seq")
-    number = lambda n: F.lit(n).cast("long")  # as wide as the tables hold them, or hashes differ
-    return events.select(
-        number(run["run_id"]).alias("run_id"), "seq", "event_time",
-        pr.trim_white_space(F.lit(run["topic"])).alias("topic"),
-        pr.uuid_v4(number(seed), number(run["run_id"]), seq).alias("id"),
-        pr.pick(F.array(*[F.lit(w) for w in words]), number(seed), number(run["run_id"]), seq).alias("name"))
-
-
-def start_producer(events: DataFrame, sink, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Encode a paced event stream and hand it to ``sink``: a Kafka stream writer
-    factory (see :func:`eventflow.sources.topics.kafka_stream_sink`) or a folder path."""
-    records = events.select("topic", F.lit(None).cast("binary").alias("key"),
-                            encode_event(F.col("id"), F.col("name")).alias("value"), "run_id", "seq")
+    # Runs are a table that people write; it does not grow with the events.
+    numbered = runs.select("run_id", (F.row_number().over(
+        Window.partitionBy(pr.trim_white_space(F.col("topic"))).orderBy("run_id")) - 1).alias("partition"))
+    spans = read_clock(runs.sparkSession)
+    events = pr.paced_events(spans.crossJoin(runs), horizon_ms, due=(F.col("after"), F.col("until")))  # one span a micro-batch
+    return events.join(F.broadcast(numbered), "run_id").select(
+        F.lit(None).cast("binary").alias("key"), F.encode(encode_event(F.col("id"), F.col("name")), "UTF-8").alias("value"),
+        "topic", "partition", F.col("seq").alias("offset"), F.col("event_time").alias("timestamp"), F.lit(0).alias("timestampType"))
+
+
+def start_producer(runs: DataFrame, sink: str | Callable[[DataFrame], DataStreamWriter], checkpoint: str,
+                   horizon_ms: int | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Publish the events of ``runs`` to a folder of topics or to the writer that ``sink`` makes
+    (see :func:`eventflow.sources.topics.kafka_stream_sink`).
+
+    A stop waits for what was handed to the sink. A folder gets each event once, a broker at least once.
+    """
+    records = due_records(runs, horizon_ms)
     if isinstance(sink, str):
-        writer = records.writeStream.format("parquet").option("path", sink).partitionBy("topic")
+        writer = records.select(*ENVELOPE_COLUMNS).writeStream.format("parquet").option("path", sink).partitionBy("topic")
     else:
         writer = sink(records.select("topic", "key", "value"))
     return (writer.option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "1 second"})).start())
+
+
+def stop_after(query: StreamingQuery, moment: int) -> None:
+    """Stop a producer once it has published all events up to ``moment`` (microseconds since 1970)."""
+    published = None
+    while published is None or published < moment:
+        if query.awaitTermination(0.2):
+            return
+        progress = query.lastProgress
+        if progress and progress["sources"][0]["endOffset"]:
+            published = literal_eval(progress["sources"][0]["endOffset"])["us"]
+    query.stop()

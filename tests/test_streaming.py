@@ -156,28 +156,3 @@ def test_quarantine_keeps_the_records_of_every_checkpoint(spark):
     for name in ("0", ".0.crc"):
         os.remove(f"{work}/third/commits/{name}")
     assert rejected("third", 1) == 3 * once  # the batch is replayed
-
-
-def test_paced_producer_stream_matches_generator(spark):
-    from eventflow.operators import producer as pr
-    from eventflow.streaming.producer import paced_run, start_producer
-
-    runs = spark.read.parquet(f"{data_dir('sf0.01')}/producer_runs.parquet")
-    run = runs.filter("seed is not null and events >= 5 and size(vocabulary) > 0").orderBy("run_id").first()
-    work = tempfile.mkdtemp(prefix="producer-stream-", dir="/tmp")
-    query = start_producer(paced_run(spark, run, test_batches=True), f"{work}/topic", f"{work}/checkpoint",
-                           {"processingTime": "0 seconds"})
-    deadline = time.time() + 120
-    while time.time() < deadline:
-        try:
-            if spark.read.parquet(f"{work}/topic").count() >= 5:
-                break
-        except Exception:
-            pass
-        time.sleep(1)
-    query.stop()
-    produced = spark.read.parquet(f"{work}/topic").toPandas()
-    assert len(produced) >= 5
-    expected = pr.produced_records(runs.filter(F.col("run_id") == run["run_id"])).toPandas().set_index("seq")
-    for seq, value, topic in zip(produced.seq, produced.value, produced.topic):
-        assert value == expected.loc[seq, "value"] and topic == expected.loc[seq, "topic"]
