@@ -71,14 +71,16 @@ def judged_records(envelopes: DataFrame, topics: list[str], keep: list[str] | No
         *keep, "id", "name", "good", "defect", "reason").distinct()
 
 
-def good_events(envelopes: DataFrame, topic: str = "events", keep: list[str] | None = None) -> DataFrame:
+def good_events(envelopes: DataFrame, topic: str = "events", keep: list[str] | None = None, once: bool = True) -> DataFrame:
     """Distinct records of ``topic`` that the ingest job applies: readable, with a
-    non-empty id. Columns: ``keep`` + id, name."""
+    non-empty id. Columns: ``keep`` + id, name. ``once=False`` leaves copies in, for
+    results that they can't change, and saves a shuffle."""
     keep = keep or ["topic", "partition", "offset", "timestamp"]
     cols = list(dict.fromkeys([*RECORD_KEY, *keep]))
     decoded = decode_events(envelopes.filter(F.col("topic") == topic), cols)
     accepted = decoded.filter(ingest_defect(decoded).isNull())
-    return accepted.select(*cols, "id", "name").distinct().select(*keep, "id", "name")
+    records = accepted.select(*cols, "id", "name")
+    return (records.distinct() if once else records).select(*keep, "id", "name")
 
 
 def quarantine(judged: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from eventflow.schemas import REJECTED, REKEYED
 from eventflow.session import new_work_dir
 from eventflow.sources import tables
 from eventflow.sources.topic_log import TopicLog
+from eventflow.sources.topics import publish_folder, read_folder
 
 
 def decode_events(spark: SparkSession, root: str) -> DataFrame:
@@ -70,7 +71,7 @@ def unexpected_names(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_by_key(spark: SparkSession, root: str) -> DataFrame:
     """The latest event per id by (timestamp, partition, offset)."""
-    return ev.latest_by_key(ev.good_events(tables.messages(spark, root)))
+    return ev.latest_by_key(ev.good_events(tables.messages(spark, root), once=False))
 
 
 def hot_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -123,7 +124,7 @@ def name_uniformity_test(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_ids_per_hour_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct ids per hour (HyperLogLog++, 1% relative error)."""
-    good = ev.good_events(tables.messages(spark, root))
+    good = ev.good_events(tables.messages(spark, root), once=False)
     return (good.groupBy(truncate("timestamp", "hour").alias("hour"))
             .agg(F.approx_count_distinct("id", 0.01).alias("ids_estimate")))
 
@@ -143,10 +144,11 @@ def encode_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backfill_events_topic(spark: SparkSession, root: str) -> DataFrame:
-    """The stored event table as keyed records for the events topic."""
-    store = tables.event_store(spark, root)
-    return store.select(F.lit("events").alias("topic"), F.encode("id", "UTF-8").alias("key"),
-                        encode_event(F.col("id"), F.col("name")).alias("value"))
+    """The stored event table published as keyed records to a folder of the events topic, and read back."""
+    store, folder = tables.event_store(spark, root), new_work_dir(spark, "backfill")
+    publish_folder(store.select(F.lit("events").alias("topic"), F.encode("id", "UTF-8").alias("key"),
+                                encode_event(F.col("id"), F.col("name")).alias("value")), folder)
+    return read_folder(spark, folder, "topic string, key binary, value string").select("topic", "key", "value")
 
 
 def republish_clean_events(spark: SparkSession, root: str) -> DataFrame:

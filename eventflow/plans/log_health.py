@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventflow.operators import envelopes as env
 from eventflow.operators import forecast, offsets
-from eventflow.session import new_work_dir
+from eventflow.session import new_work_dir, store
 from eventflow.sources import tables
 from eventflow.sources.topics import read_envelope_stream
 from eventflow.streaming.archive import read_archive, start_archive
@@ -36,8 +36,8 @@ def message_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedup_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Each topic record once."""
-    return env.distinct_records(tables.messages(spark, root))
+    """Each topic record once, written to a folder for the consumers and read back."""
+    return store(env.distinct_records(tables.messages(spark, root)))
 
 
 DEDUP_MESSAGES_SQL = "SELECT DISTINCT * FROM messages"
