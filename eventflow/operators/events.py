@@ -10,7 +10,7 @@ from eventflow.functions.text import utf8_text
 from eventflow.functions.time import floor_time, truncate
 from eventflow.operators.scans import previous_value, running_aggregate
 from eventflow.schemas import RECORD_KEY
-from eventflow.session import materialize
+from eventflow.session import materialize, store
 from eventflow.sources.topic_log import TopicLog
 
 MISSING_ID = "missing_id"
@@ -24,6 +24,9 @@ PRODUCER_VOCABULARY = ["one", "two", "three", "four", "five", "six", "seven", "e
 # A lower-case version-4 UUID as the producer writes ids.
 UUID_V4 = r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}\z"
 
+# The time of what was stored before all records, in microseconds.
+BEFORE_ALL = -(1 << 62)
+
 # The order in which an upsert table applies records of one batch.
 APPLY_ORDER = ["timestamp", "topic", "partition", "offset"]
 
@@ -213,27 +216,54 @@ def previous_in_apply_order(applied: DataFrame, key: str, order: list[str], valu
             .drop("_c1", "_ordv", "_prev"))
 
 
-def name_versions(good: DataFrame, stored: DataFrame, chunk_seconds: int = 10) -> DataFrame:
+def name_versions(good: DataFrame, stored: DataFrame, chunk_seconds: int = 10, most: int = 1 << 18) -> DataFrame:
     """The history of each id's name: one row per version, with the time from which it held and that of the next.
 
     Records count in the order of their time, so late ones split or join
     versions where they belong; of those of one time only the greatest (partition,
-    offset) counts. The row of ``stored`` comes before all records and has no
-    time. Equal names in a row form one version. A hot id is scanned in chunks of
-    ``chunk_seconds``.
+    offset) counts, and copies change nothing. The row of ``stored`` comes before
+    all records and has no time. Equal names in a row form one version. All
+    entries of an id are sorted together, but those of an id with more than
+    ``most`` are scanned in chunks of ``chunk_seconds``.
     """
-    width, before_all = chunk_seconds * 1_000_000, -(1 << 62)
-    named = good.groupBy("id", F.unix_micros("timestamp").alias("_at")).agg(F.max_by(F.struct("name"), F.struct("partition", "offset")).alias("_n"))
-    entries = named.select("id", "_at", "_n.name").unionByName(stored.select("id", F.lit(before_all).alias("_at"), "name"))
-    entries = entries.withColumn("_chunk", F.floor(F.col("_at") / F.lit(width))).withColumn("_entry", F.struct("_at", "name"))
-    scanned = running_aggregate(entries, ["id"], ["_chunk"], ["_at"], "_entry", "max", "_prev", inclusive=False)
+    records = good.select("id", F.unix_micros("timestamp").alias("_at"), "name", "partition", "offset")
+    entries = store(records.unionByName(stored.select("id", F.lit(BEFORE_ALL).alias("_at"), "name"), allowMissingColumns=True))
+    hashed = F.xxhash64("id").alias("_hash")
+    hot = [r._hash for r in entries.groupBy(hashed).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > most).select("_hash").collect()]
+    if not hot:
+        return _sorted_versions(entries)
+    marked = entries.withColumn("_hash", hashed)
+    listed = F.broadcast(entries.sparkSession.createDataFrame([(h,) for h in hot], "_hash long"))
+    return _sorted_versions(marked.join(listed, "_hash", "left_anti").drop("_hash")).unionByName(
+        _chunked_versions(marked.join(listed, "_hash", "left_semi").drop("_hash"), chunk_seconds))
+
+
+def _sorted_versions(entries: DataFrame) -> DataFrame:
+    """Versions by windows over each id; one shuffle by id and one sort by time serve them all."""
+    of_time = Window.partitionBy("id", "_at").orderBy(F.desc("partition"), F.desc("offset"))
+    by_time = Window.partitionBy("id").orderBy("_at")
+    last = entries.repartition("id").withColumn("_rank", F.rank().over(of_time)).where("_rank = 1").select("id", "_at", "name")
+    starts = last.withColumn("_prev", F.lag(F.struct("name")).over(by_time)).where(F.col("_prev").isNull() | ~F.col("_prev.name").eqNullSafe(F.col("name")))
+    return _version_rows(starts.select("id", "name", "_at", F.row_number().over(by_time).cast("long").alias("version"), F.lead("_at").over(by_time).alias("_next")))
+
+
+def _chunked_versions(entries: DataFrame, chunk_seconds: int) -> DataFrame:
+    """The same versions, with no task that sees all entries of an id."""
+    width = chunk_seconds * 1_000_000
+    named = entries.groupBy("id", "_at").agg(F.max_by(F.struct("name"), F.struct("partition", "offset")).alias("_n")).select("id", "_at", "_n.name")
+    named = named.withColumn("_chunk", F.floor(F.col("_at") / F.lit(width))).withColumn("_entry", F.struct("_at", "name"))
+    scanned = running_aggregate(named, ["id"], ["_chunk"], ["_at"], "_entry", "max", "_prev", inclusive=False)
     starts = materialize(scanned.where(F.col("_prev").isNull() | ~F.col("_prev.name").eqNullSafe(F.col("name")))
                          .select("id", "name", "_at", "_chunk", F.lit(1).cast("long").alias("_one"), (-F.col("_at")).alias("_back")))
     numbered = running_aggregate(starts, ["id"], ["_chunk"], ["_at"], "_one", "sum", "version")
     # Backwards in time, the start before this one is that of the next version.
     closed = previous_value(numbered.drop("_chunk"), ["id"], "_back", "_next", width)
-    return closed.select("id", "version", "name", F.when(F.col("_at") != before_all, F.timestamp_micros("_at")).alias("valid_from"),
-                         F.timestamp_micros(-F.col("_next")).alias("valid_to"))
+    return _version_rows(closed.withColumn("_next", -F.col("_next")))
+
+
+def _version_rows(versions: DataFrame) -> DataFrame:
+    return versions.select("id", "version", "name", F.when(F.col("_at") != BEFORE_ALL, F.timestamp_micros("_at")).alias("valid_from"),
+                           F.timestamp_micros("_next").alias("valid_to"))
 
 
 def repartition_by_id(envelopes: DataFrame, target: TopicLog, rejected: TopicLog, topic: str = "events", partitions: int = 2) -> None:

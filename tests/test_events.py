@@ -1,8 +1,11 @@
+import datetime as dt
+
 import pandas as pd
 import pytest
 
 from eventflow.functions.events import decode_events as decode
 from eventflow.functions.lenient_json import read_event
+from eventflow.operators import events as ev
 from eventflow.plans import events as pe
 from tests import model
 from tests.helpers import assert_same_rows, data_dir
@@ -187,6 +190,15 @@ def test_name_history_orders_records_by_time(spark, scale):
     assert_same_rows(pe.event_name_history(spark, root), pd.DataFrame(want, columns=["id", "version", "name", "valid_from", "valid_to"]))
 
 
+def test_name_history_sorts_its_entries_once_and_splits_hot_ids(spark):
+    rows = [(f"id{i % 3}", "events", i % 2, i, dt.datetime(2026, 3, 1, 0, i * 7 % 60, i % 5), [None, "one", "two"][i * i % 5 % 3]) for i in range(120)]
+    good = spark.createDataFrame(rows + rows[:9], "id string, topic string, partition int, offset long, timestamp timestamp, name string")
+    stored = spark.createDataFrame([("id0", "one"), ("other", None)], "id string, name string")
+    whole, split = ev.name_versions(good, stored), ev.name_versions(good, stored, most=10)
+    assert whole._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(map(str, whole.collect())) == sorted(map(str, split.collect()))
+
+
 def test_only_white_space_may_surround_an_object(spark):
     # Made-up payloads: characters that line ends match, but JSON does not know.
     df = spark.createDataFrame([(v.encode(),) for v in ('{"id":"7"}', '{"id":"7"}\n', '{"id":"7"}\x85', '{"id":"7"}\u2028')], "value binary")
