@@ -16,6 +16,7 @@ from eventflow.llm.piece_lattice import PieceModel, decode_pieces, encode_pieces
 from eventflow.llm.statistics import text_statistics
 from eventflow.llm.textscan import chunks
 from eventflow.llm.token_counts import count_tokens
+from eventflow.session import passing
 
 WORD = r"[^\x20\x09-\x0D]+"
 ODD = [None, "", " ", "\n\n", "a", "a b", "a b c a b c", "x\nx\nx ", " a\n a\n", "é ü　é", "#*$%&|<> a\x0bb", "a b c d " * 5, "w" * 5000]
@@ -73,6 +74,36 @@ def test_similar_texts_match_all_pairs(spark, monkeypatch, block):
     assert {r.id: (r["size"], r.component) for r in found.collect()} == plain_components(rows, 4, 85)
 
 
+def test_similar_texts_do_not_depend_on_what_is_broadcast(spark, monkeypatch):
+    rng = random.Random(5)
+    base = [[rng.choice("abcdefghijklmnopqrstuvwxyz") * rng.randint(1, 3) for _ in range(40)] for _ in range(30)]
+    texts = [" ".join(words[:k] + ["x"] + words[k:]) for words in base for k in (0, 1, 20)]
+    rows = [(i * 7 % 1009, t) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows + rows[:5], "id long, text string")  # some rows repeat
+    monkeypatch.setattr(ngram_join, "MAX_BROADCAST", 0)
+    found = ngram_join.similar_texts(df, "id", "text", 4, 85).collect()
+    assert len(found) == len(rows) + 5
+    assert {r.id: (r["size"], r.component) for r in found} == plain_components(rows, 4, 85)
+
+
+def test_only_wanted_texts_move_when_keys_are_many(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "MAX_BROADCAST", 0)
+    df = spark.range(-3000, 3000).select(F.col("id").alias("key"), F.col("id").cast("string").alias("text"))
+    wanted = spark.range(-3000, 3000, 7).select(F.col("id").alias("key"))
+    found = ngram_join.texts_of(df, wanted)
+    assert sorted(r.key for r in found.collect()) == list(range(-3000, 3000, 7))
+    # The texts are filtered by the broadcast bits before the join that shuffles them.
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_passing_files_are_removed(spark):
+    with passing(spark.range(10)) as kept:
+        assert kept.count() == 10
+        folder = kept.inputFiles()[0].removeprefix("file:").rsplit("/", 1)[0]
+        assert os.path.isdir(folder)
+    assert not os.path.exists(folder)
+
+
 def test_similar_texts_of_an_empty_table(spark):
     assert ngram_join.similar_texts(spark.createDataFrame([], "id long, text string"), "id", "text", 5, 80).count() == 0
 
