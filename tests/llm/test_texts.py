@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -16,7 +17,7 @@ from eventflow.llm.piece_lattice import PieceModel, decode_pieces, encode_pieces
 from eventflow.llm.statistics import text_statistics
 from eventflow.llm.textscan import chunks
 from eventflow.llm.token_counts import count_tokens
-from eventflow.session import passing
+from eventflow.session import passing, store
 
 WORD = r"[^\x20\x09-\x0D]+"
 ODD = [None, "", " ", "\n\n", "a", "a b", "a b c a b c", "x\nx\nx ", " a\n a\n", "é ü　é", "#*$%&|<> a\x0bb", "a b c d " * 5, "w" * 5000]
@@ -104,6 +105,22 @@ def test_passing_files_are_removed(spark):
     assert not os.path.exists(folder)
 
 
+def test_shuffle_files_go_when_a_step_is_stored(spark):
+    def shuffle_files():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return set(re.findall(r"shuffle_\d+_\S*", files))
+
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, was = shuffle_files(), spark.conf.get(setting, None)
+    kept = store(spark.range(1000).repartition(3, "id").groupBy((F.col("id") % 7).alias("k")).count())
+    until = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < until:  # Spark removes them in the background
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert sum(r["count"] for r in kept.collect()) == 1000
+    assert spark.conf.get(setting, None) == was
+
+
 def test_similar_texts_of_an_empty_table(spark):
     assert ngram_join.similar_texts(spark.createDataFrame([], "id long, text string"), "id", "text", 5, 80).count() == 0
 
